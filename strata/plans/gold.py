@@ -127,27 +127,27 @@ def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(silver, star["fact_sales"])
 
 
-DIM_CUSTOMER_SQL = """
+DIM_CUSTOMER_BUILD_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY gender ASC NULLS FIRST, age_group ASC NULLS FIRST, age ASC NULLS FIRST) AS BIGINT) AS customer_key,
        gender, age, age_group
 FROM (SELECT DISTINCT gender, age, age_group FROM silver_txn)
 """
 
-DIM_PRODUCT_SQL = """
+DIM_PRODUCT_BUILD_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY product_category ASC NULLS FIRST, price_category ASC NULLS FIRST) AS BIGINT) AS product_key,
        product_category, price_category
 FROM (SELECT DISTINCT product_category, price_category FROM silver_txn)
 """
 
-DIM_DATE_SQL = """
+DIM_DATE_BUILD_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY date ASC NULLS FIRST) AS BIGINT) AS date_key, date,
        CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
        CAST(day(date) AS INTEGER) AS day, CAST(quarter(date) AS INTEGER) AS quarter
 FROM (SELECT DISTINCT date FROM silver_txn)
 """
 
-FACT_SALES_SQL = f"""
-WITH c AS ({DIM_CUSTOMER_SQL}), p AS ({DIM_PRODUCT_SQL}), d AS ({DIM_DATE_SQL})
+FACT_SALES_BUILD_SQL = f"""
+WITH c AS ({DIM_CUSTOMER_BUILD_SQL}), p AS ({DIM_PRODUCT_BUILD_SQL}), d AS ({DIM_DATE_BUILD_SQL})
 SELECT s.transaction_id, c.customer_key, p.product_key, d.date_key, s.quantity, s.price_per_unit, s.total_amount
 FROM silver_txn s
 LEFT JOIN c ON s.gender = c.gender AND s.age = c.age AND s.age_group = c.age_group
