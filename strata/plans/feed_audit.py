@@ -263,13 +263,16 @@ def feed_exact_row_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feed: quarantined lines to their own table, the remaining
-    lines to the loadable table; returns the quarantine."""
+    """Split the feed in one pass: the lines are written once, partitioned
+    by outcome, so ``outcome=quarantined`` holds the quarantine table and
+    ``outcome=loadable`` the lines that go on to load; returns the
+    quarantine."""
     root = tables.work_dir(spark, "feed_quarantine")
-    marked = tables.cut_lineage(quarantine(_feed(spark, data_dir), _files(spark, data_dir)))
-    tables.replace_table(marked.where(F.size("reasons") > 0), f"{root}/quarantine")
-    tables.replace_table(marked.where(F.size("reasons") == 0).drop("reasons"), f"{root}/loadable")
-    return tables.read_table(spark, f"{root}/quarantine")
+    marked = quarantine(_feed(spark, data_dir), _files(spark, data_dir)).withColumn(
+        "outcome", F.when(F.size("reasons") > 0, "quarantined").otherwise("loadable")
+    )
+    marked.write.partitionBy("outcome").parquet(f"{root}/feed_lines")
+    return tables.read_table(spark, f"{root}/feed_lines/outcome=quarantined")
 
 
 def late_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

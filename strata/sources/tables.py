@@ -98,12 +98,14 @@ def write_if_absent(df: DataFrame, path: str) -> bool:
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace rows and schema of the table at ``path``.
 
-    The new rows are materialised completely in the checkpoint folder before
-    the stored table is touched, so a plan that reads the table it replaces
-    is safe, and the replacement only starts once the new table is whole.
+    When a table is already stored there, the plan may read the very files
+    it replaces, so the new rows are first materialised completely in the
+    shared checkpoint folder; the replacement then only starts once the new
+    table is whole.  A new path is written directly.
     """
-    staged = cut_lineage(df)
-    staged.write.mode("overwrite").parquet(path)
+    if path_exists(df.sparkSession, path):
+        df = cut_lineage(df)
+    df.write.mode("overwrite").parquet(path)
 
 
 def _schema_fields(schema: StructType) -> list[tuple[str, str]]:
