@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a lookup side may have to be broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
+# Largest number of keys (8-byte ids) an upsert broadcasts to its target.
+BROADCAST_KEYS_MAX_ROWS = 4_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

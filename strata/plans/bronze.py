@@ -19,7 +19,7 @@ from .. import retail
 from ..functions import cleaning as C
 from ..operators.dedupe import ascending_nulls_last, keep_first
 from ..operators.headers import accepted_files
-from ..operators.joins import checked_broadcast
+from ..operators.joins import BROADCAST_KEYS_MAX_ROWS, checked_broadcast
 from ..operators.keys import dense_keys
 from ..operators.merge import upsert
 from ..sources import tables
@@ -110,10 +110,13 @@ def incremental_merge(
 ) -> DataFrame:
     """Upsert the incremental batch into the stored Bronze table.
 
-    The new table is materialised completely before the stored one (at
-    ``out_path``, by default in place) is replaced."""
+    The batch is materialised once and, when its keys are few enough,
+    they are broadcast, so the stored Bronze streams through the anti join
+    unshuffled.  The new table is materialised completely before the stored
+    one (at ``out_path``, by default in place) is replaced."""
     target = tables.read_table(spark, bronze_path)
-    merged = upsert(target, incremental_batch(feed, files, at), retail.KEY, check_unique=False)
+    batch = tables.cut_lineage(incremental_batch(feed, files, at))
+    merged = upsert(target, batch, retail.KEY, check_unique=False, broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS)
     out = out_path or bronze_path
     tables.replace_table(merged, out)
     return tables.read_table(spark, out)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import retail
 from ..operators.headers import header_checks
-from ..operators.joins import checked_broadcast
+from ..operators.joins import BROADCAST_KEYS_MAX_ROWS, checked_broadcast
 from ..operators.merge import upsert
 from ..sources import tables
 from .bronze import MERGE_AT, replay_reduce, stamp
@@ -72,8 +72,11 @@ def apply_pending(
     tables.append_table(_events(rejected, run_id, "failed", "header rejected"), log_path)
     try:
         lines = feed.join(checked_broadcast(accepted.select("file_id", "file_name", "batch_kind", "delivered_at")), "file_id")
-        batch = stamp(replay_reduce(lines, initial_as_one_batch=False), at)
-        merged = upsert(tables.read_table(spark, bronze_path), batch, retail.KEY, check_unique=False)
+        batch = tables.cut_lineage(stamp(replay_reduce(lines, initial_as_one_batch=False), at))
+        merged = upsert(
+            tables.read_table(spark, bronze_path), batch, retail.KEY, check_unique=False,
+            broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS,
+        )
         tables.replace_table(merged, out)
     except Exception as err:
         tables.append_table(_events(accepted, run_id, "failed", str(err)[:1000]), log_path)
