@@ -131,31 +131,43 @@ def _one_row(*frames: DataFrame) -> DataFrame:
     return u.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def merge_summary(batch: DataFrame, bronze: DataFrame) -> DataFrame:
+def merge_summary(batch: DataFrame, bronze: DataFrame, max_rows: int = BROADCAST_KEYS_MAX_ROWS) -> DataFrame:
     """Counts of what the upsert does: inserted, updated, unchanged,
-    appended NULL-id rows and untouched Bronze rows."""
+    appended NULL-id rows and untouched Bronze rows.
+
+    Bronze is scanned once, left-joined to the (materialised, then
+    broadcast when small) batch, so the large side is never shuffled;
+    inserts are the batch ids that found no Bronze row."""
     k = F.col("transaction_id")
-    b = batch.where(k.isNotNull()).select("transaction_id", *[F.col(c).alias(f"b_{c}") for c in retail.BUSINESS_FIELDS], F.lit(True).alias("_b"))
-    t = bronze.where(k.isNotNull()).select("transaction_id", *retail.BUSINESS_FIELDS, F.lit(True).alias("_t"))
-    j = b.join(t, "transaction_id", "full_outer")
+    batch = tables.cut_lineage(batch)
+    b = batch.where(k.isNotNull()).select(
+        "transaction_id", *[F.col(c).alias(f"b_{c}") for c in retail.BUSINESS_FIELDS], F.lit(True).alias("_b")
+    )
+    j = bronze.select("transaction_id", *retail.BUSINESS_FIELDS).join(checked_broadcast(b, max_rows), "transaction_id", "left")
     same = None
     for c in retail.BUSINESS_FIELDS:
         e = F.col(c).eqNullSafe(F.col(f"b_{c}"))
         same = e if same is None else same & e
-    both = F.col("_b").isNotNull() & F.col("_t").isNotNull()
-    keyed = j.agg(
-        F.count_if(F.col("_b").isNotNull() & F.col("_t").isNull()).alias("inserted"),
-        F.count_if(both & ~same).alias("updated"),
-        F.count_if(both & same).alias("unchanged"),
-        F.count_if(F.col("_t").isNotNull() & F.col("_b").isNull()).alias("_untouched_keyed"),
+    hit = F.col("_b").isNotNull()
+    t_stats = j.agg(
+        F.count_if(hit & ~same).alias("updated"),
+        F.count_if(hit & same).alias("unchanged"),
+        F.count_if(hit).alias("_matched_ids"),
+        F.count_if(~hit).alias("untouched"),
+    )
+    b_stats = batch.agg(
+        F.count(F.lit(1)).alias("batch_rows"),
+        F.count_if(k.isNotNull()).alias("_batch_ids"),
+        F.count_if(k.isNull()).alias("null_key_appended"),
     )
-    b_stats = batch.agg(F.count(F.lit(1)).alias("batch_rows"), F.count_if(k.isNull()).alias("null_key_appended"))
-    t_stats = bronze.agg(F.count_if(k.isNull()).alias("_untouched_null"))
-    row = _one_row(b_stats, keyed, t_stats)
+    row = _one_row(b_stats, t_stats)
     return row.select(
-        "batch_rows", "inserted", "updated", "unchanged",
+        "batch_rows",
+        (F.col("_batch_ids") - F.col("_matched_ids")).alias("inserted"),
+        "updated",
+        "unchanged",
         F.least(F.col("null_key_appended"), F.lit(1)).cast("long").alias("null_key_appended"),
-        (F.col("_untouched_keyed") + F.col("_untouched_null")).alias("untouched"),
+        "untouched",
     )
 
 
