@@ -152,7 +152,7 @@ def merge_summary(batch: DataFrame, bronze: DataFrame, max_rows: int = BROADCAST
     t_stats = j.agg(
         F.count_if(hit & ~same).alias("updated"),
         F.count_if(hit & same).alias("unchanged"),
-        F.count_if(hit).alias("_matched_ids"),
+        F.count_distinct(F.when(hit, k)).alias("_matched_ids"),
         F.count_if(~hit).alias("untouched"),
     )
     b_stats = batch.agg(
