@@ -55,6 +55,12 @@ def dense_keys(df: DataFrame, order_by: Sequence[Column], key: str, partitions:
     )
 
 
+def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
+    """Dense keys 1..N named ``name`` in the order ``order_by`` (see
+    :func:`dense_keys`)."""
+    return dense_keys(df, order_by, name)
+
+
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct attribute tuples of a dimension; NULL counts as a value."""
     return df.select(*columns).distinct()

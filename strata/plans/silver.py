@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from .. import retail
 from ..functions import cleaning as C
+from ..operators.dedupe import dedupe_rows
+from ..operators.ingest import cast_integers, days_since, fill_nulls, filter_valid, parse_dates, positive, standardize_columns
 from ..sources import tables
 
 RUN_DATE = dt.date(2024, 7, 1)
@@ -43,19 +45,15 @@ def type_feed(feed: DataFrame) -> DataFrame:
 
 def typed_bronze(bronze: DataFrame) -> DataFrame:
     """Bronze rows typed and filled, before deduplication and filtering."""
-    typed = bronze.withColumns(typed_columns(bronze))
+    typed = standardize_columns(cast_integers(parse_dates(bronze)))
     typed = typed.withColumn("transaction_id", F.col("transaction_id").cast("long"))
-    typed = typed.fillna(0, subset=list(retail.FILL_ZERO_COLUMNS))
+    typed = fill_nulls(typed, {c: 0 for c in retail.FILL_ZERO_COLUMNS})
     return typed.select(*retail.BRONZE_COLUMNS)
 
 
 def passes_filters() -> F.Column:
     """Age, quantity and unit price all above zero; NULL fails."""
-    cond = None
-    for c in retail.POSITIVE_COLUMNS:
-        p = F.coalesce(F.col(c) > 0, F.lit(False))
-        cond = p if cond is None else cond & p
-    return cond
+    return positive(retail.POSITIVE_COLUMNS)
 
 
 def clean_bronze(bronze: DataFrame, as_of: dt.date = RUN_DATE) -> DataFrame:
@@ -67,14 +65,13 @@ def clean_bronze(bronze: DataFrame, as_of: dt.date = RUN_DATE) -> DataFrame:
     and days since the sale.  The filter is row-wise, so it runs before the
     distinct and shrinks what the distinct shuffles.
     """
-    typed = typed_bronze(bronze).where(passes_filters()).distinct()
-    today = C.run_date(as_of)
+    typed = dedupe_rows(filter_valid(typed_bronze(bronze)))
     return typed.withColumns(
         {
             "price_category": C.price_category("price_per_unit"),
             "purchase_type": C.purchase_type("total_amount"),
-            "processing_date": today,
-            "days_since_purchase": F.datediff(today, F.col("date")),
+            "processing_date": C.run_date(as_of),
+            "days_since_purchase": days_since("date", as_of),
         }
     ).select(*retail.SILVER_COLUMNS)
 

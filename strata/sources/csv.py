@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import retail
 from ..operators.headers import normalize_name
+from ..operators.ingest import add_source_file
 from . import tables
 
 # Text no delivered field holds; see read_delivered_files.
@@ -65,8 +66,8 @@ def read_delivered_files(spark: SparkSession, deliveries: DataFrame) -> DataFram
             .option("emptyValue", "")
             .schema(schema)
             .csv([r["path"] for r in group])
-            .withColumn("_path", F.col("_metadata.file_path"))
         )
+        raw = add_source_file(raw, "_path")
         mapped = raw.select(
             "_path",
             *[F.col(f"_c{i}").alias(n) for i, n in enumerate(names) if n in retail.FEED_COLUMNS],

@@ -180,3 +180,31 @@ def test_scd2_is_idempotent(spark):
     h2 = scd2_apply(h1, run, D2)
     keyed = lambda df: sorted(tuple(r) for r in df.where("transaction_id IS NOT NULL").collect())
     assert keyed(h1) == keyed(h2)
+
+
+def test_expire_and_new_versions_partition_the_result(spark):
+    from strata.operators.scd2 import scd2_expire, scd2_new_versions
+
+    h1 = scd2_apply(None, _snap(spark, [(1, "F", "A", 1, 1, 1), (2, "F", "B", 1, 1, 1)]), D1)
+    run2 = _snap(spark, [(1, "F", "A", 2, 1, 2), (3, "M", "C", 1, 1, 1), (None, "M", "C", 1, 1, 1)])
+    whole = sorted(map(tuple, scd2_apply(h1, run2, D2).collect()), key=repr)
+    expired = scd2_expire(h1, run2, D2).collect()
+    new = scd2_new_versions(h1, run2, D2).collect()
+    assert sorted(map(tuple, expired + new), key=repr) == whole
+    assert {r["transaction_id"] for r in new} == {1, 3, None}
+    assert [r["end_date"] for r in expired if r["transaction_id"] == 1] == [D2]
+
+
+def test_ingest_operators(spark):
+    import datetime as dt
+
+    from strata.operators.ingest import add_ingestion_timestamp, cast_integers, days_since, fill_nulls, filter_valid
+
+    df = spark.createDataFrame([("3", "0", None), ("2.5", "4", "x")], "a string, b string, c string")
+    typed = fill_nulls(cast_integers(df, ["a", "b"]), {"c": "none"})
+    assert [tuple(r) for r in typed.collect()] == [(3, 0, "none"), (2, 4, "x")]
+    assert filter_valid(typed, ["a", "b"]).count() == 1
+    at = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    assert add_ingestion_timestamp(df, at).select("ingestion_timestamp").distinct().count() == 1
+    d = spark.createDataFrame([(dt.date(2024, 6, 30),), (dt.date(2024, 7, 3),), (None,)], "d date")
+    assert [r[0] for r in d.select(days_since("d", dt.date(2024, 7, 1))).collect()] == [1, -2, None]
