@@ -115,10 +115,15 @@ def incremental_merge(
     unshuffled.  The new table is materialised completely before the stored
     one (at ``out_path``, by default in place) is replaced."""
     target = tables.read_table(spark, bronze_path)
-    batch = tables.cut_lineage(incremental_batch(feed, files, at))
-    merged = upsert(target, batch, retail.KEY, check_unique=False, broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS)
-    out = out_path or bronze_path
-    tables.replace_table(merged, out)
+    # Computed once for both uses; the survivor order is total, so a lost
+    # cached block is recomputed to the same rows.
+    batch = incremental_batch(feed, files, at).persist()
+    try:
+        merged = upsert(target, batch, retail.KEY, check_unique=False, broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS)
+        out = out_path or bronze_path
+        tables.replace_table(merged, out)
+    finally:
+        batch.unpersist()
     return tables.read_table(spark, out)
 
 
@@ -139,7 +144,7 @@ def merge_summary(batch: DataFrame, bronze: DataFrame, max_rows: int = BROADCAST
     broadcast when small) batch, so the large side is never shuffled;
     inserts are the batch ids that found no Bronze row."""
     k = F.col("transaction_id")
-    batch = tables.cut_lineage(batch)
+    batch = batch.persist()
     b = batch.where(k.isNotNull()).select(
         "transaction_id", *[F.col(c).alias(f"b_{c}") for c in retail.BUSINESS_FIELDS], F.lit(True).alias("_b")
     )

@@ -72,12 +72,13 @@ def apply_pending(
     tables.append_table(_events(rejected, run_id, "failed", "header rejected"), log_path)
     try:
         lines = feed.join(checked_broadcast(accepted.select("file_id", "file_name", "batch_kind", "delivered_at")), "file_id")
-        batch = tables.cut_lineage(stamp(replay_reduce(lines, initial_as_one_batch=False), at))
+        batch = stamp(replay_reduce(lines, initial_as_one_batch=False), at).persist()
         merged = upsert(
             tables.read_table(spark, bronze_path), batch, retail.KEY, check_unique=False,
             broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS,
         )
         tables.replace_table(merged, out)
+        batch.unpersist()
     except Exception as err:
         tables.append_table(_events(accepted, run_id, "failed", str(err)[:1000]), log_path)
         raise
