@@ -42,6 +42,7 @@ def apply_pending(
     log_path: str,
     out_path: str | None = None,
     at: dt.datetime = MERGE_AT,
+    one_file_at_a_time: bool = False,
 ) -> DataFrame:
     """Apply every pending file to Bronze in delivery order and log it.
 
@@ -52,6 +53,11 @@ def apply_pending(
     wins; each file's NULL-id line appends a row), with one rewrite of
     Bronze instead of one per file.
 
+    With ``one_file_at_a_time`` each file is instead upserted and stored on
+    its own, with its 'done' event written right after its replacement, so
+    a stop loses at most the file in flight; it rewrites Bronze once per
+    file.
+
     Logging per file: 'started' before the rewrite; 'done' after the new
     Bronze is stored, or 'failed' with the error.  Files whose header is
     rejected are logged 'failed' and skipped.  Bronze is replaced only once
@@ -68,8 +74,10 @@ def apply_pending(
             tables.replace_table(tables.read_table(spark, bronze_path), out)
         return tables.read_table(spark, out)
     run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
-    tables.append_table(_events(accepted, run_id, "started"), log_path)
     tables.append_table(_events(rejected, run_id, "failed", "header rejected"), log_path)
+    if one_file_at_a_time:
+        return _apply_each(spark, feed, accepted, bronze_path, log_path, out, run_id, at)
+    tables.append_table(_events(accepted, run_id, "started"), log_path)
     try:
         lines = feed.join(checked_broadcast(accepted.select("file_id", "file_name", "batch_kind", "delivered_at")), "file_id")
         batch = stamp(replay_reduce(lines, initial_as_one_batch=False), at).persist()
@@ -86,6 +94,31 @@ def apply_pending(
     return tables.read_table(spark, out)
 
 
+def _apply_each(spark, feed, accepted, bronze_path, log_path, out, run_id, at) -> DataFrame:
+    """Upsert pending files one by one in delivery order, logging each."""
+    manifest = accepted.select("file_id", "file_name", "batch_kind", "delivered_at")
+    order = [r["file_id"] for r in manifest.orderBy("delivered_at", "file_id").select("file_id").collect()]
+    current = bronze_path
+    for fid in order:
+        one = manifest.where(F.col("file_id") == fid)
+        tables.append_table(_events(one, run_id, "started"), log_path)
+        try:
+            lines = feed.where(F.col("file_id") == fid).join(F.broadcast(one), "file_id")
+            batch = stamp(replay_reduce(lines, initial_as_one_batch=False), at).persist()
+            merged = upsert(
+                tables.read_table(spark, current), batch, retail.KEY, check_unique=False,
+                broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS,
+            )
+            tables.replace_table(merged, out)
+            batch.unpersist()
+        except Exception as err:
+            tables.append_table(_events(one, run_id, "failed", str(err)[:1000]), log_path)
+            raise
+        tables.append_table(_events(one, run_id, "done"), log_path)
+        current = out
+    return tables.read_table(spark, out)
+
+
 def restart_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume from the stored log and Bronze; the log and the new Bronze
     live in a new folder, seeded with the stored log."""
