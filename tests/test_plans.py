@@ -29,3 +29,32 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_dedupe_prereduces_before_shuffle(spark):
     plan = feed_audit.feed_dedupe_by_key(spark, SF)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def _exchanges(df):
+    return _plan(df).count("Exchange hashpartitioning")
+
+
+def test_history_update_shuffles_once(spark):
+    import datetime as dt
+
+    from strata.operators.scd2 import scd2_apply
+    from strata.sources import tables
+
+    h = tables.input_table(spark, SF, "txn_history")
+    s = tables.input_table(spark, SF, "silver_txn")
+    out = scd2_apply(h, s, dt.date(2024, 7, 1), check_unique=False)
+    assert _exchanges(out) == 1
+    assert "Join" not in out._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_small_upsert_does_not_shuffle_the_target(spark):
+    from strata.operators.merge import upsert
+    from strata.sources import tables
+
+    target = tables.input_table(spark, SF, "bronze_txn")
+    source = target.where("transaction_id % 10 = 0").limit(50).persist()
+    out = upsert(target, source, "transaction_id", check_unique=False, broadcast_keys_max_rows=1000)
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    source.unpersist()
