@@ -34,13 +34,16 @@ def parse_sale_date(c: str | Column) -> Column:
 
     Text with a dash must be ``dd-MM-yyyy`` (day first), other text
     ``M/d/yyyy`` (month first).  ISO dates, unpadded day-first text,
-    two-digit years, padding, impossible dates and junk give NULL.
+    two-digit years, padding, impossible dates (year 0000 included) and
+    junk give NULL.
     """
     c = _col(c)
-    return (
+    d = (
         F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, DAY_FIRST_FORMAT))
         .when(c.rlike(MONTH_FIRST_PATTERN), F.try_to_date(c, MONTH_FIRST_FORMAT))
     )
+    # Year 0000 parses as the proleptic year 0, which no calendar date has.
+    return F.when(F.year(d) >= 1, d)
 
 
 def parse_int(c: str | Column) -> Column:
