@@ -12,7 +12,6 @@ from ..operators.dedupe import ascending_nulls_last, count_copies, keep_first
 from ..operators.headers import header_checks
 from ..operators.joins import checked_broadcast
 from ..sources import tables
-from .silver import type_feed
 
 # Fields that tell two lines of one id apart: the business fields and store_code.
 LINE_FIELDS = retail.BUSINESS_FIELDS + ("store_code",)

@@ -10,9 +10,8 @@ per day.  The same history follows from one pass:
   and checked as Silver does, and walked in day order per id.  The walk is
   sequential by nature (a NULL category is no change, so the active version
   is not simply the previous day's row) and runs in ``mapInPandas`` over
-  rows hash-partitioned by id and
-  sorted by (id, day); an id holds at most one row per replay day, whatever
-  the data volume.
+  rows hash-partitioned by id and sorted by (id, day); an id holds at most
+  one row per replay day, whatever the data volume.
 * Every daily history run opens a version for each NULL-id Silver row, so
   a NULL-id line that arrives on day a yields one version on each replay
   day from a on; these are exploded over the (bounded) list of days.
