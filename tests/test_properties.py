@@ -73,3 +73,30 @@ def test_parse_int_matches_rule(spark, values):
 @given(st.lists(st.one_of(dates, st.text(max_size=10), st.none()), min_size=50, max_size=120))
 def test_parse_date_matches_rule(spark, values):
     assert _spark_values(spark, values, C.parse_sale_date) == [date_rule(v) for v in values]
+
+
+keys = st.one_of(st.none(), st.integers(1, 12))
+rows = st.tuples(keys, st.one_of(st.none(), st.sampled_from(["a", "b", " a", ""])))
+
+
+def upsert_model(target, source):
+    """A batch replaces matched rows, inserts new keys, appends NULL keys."""
+    src_keys = {k for k, _ in source if k is not None}
+    kept = [r for r in target if r[0] is None or r[0] not in src_keys]
+    return kept + list(source)
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(rows, max_size=25).map(lambda rs: list({r[0]: r for r in rs if r[0] is not None}.values()) + [r for r in rs if r[0] is None]),
+    st.lists(rows, max_size=15).map(lambda rs: list({r[0]: r for r in rs if r[0] is not None}.values()) + [r for r in rs if r[0] is None]),
+    st.booleans(),
+)
+def test_upsert_matches_model(spark, target, source, broadcast):
+    from strata.operators.merge import upsert
+
+    schema = "transaction_id long, v string"
+    t = spark.createDataFrame(target, schema)
+    s = spark.createDataFrame(source, schema)
+    got = upsert(t, s, "transaction_id", broadcast_keys_max_rows=100 if broadcast else None).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(upsert_model(target, source), key=repr)
