@@ -100,3 +100,44 @@ def test_upsert_matches_model(spark, target, source, broadcast):
     s = spark.createDataFrame(source, schema)
     got = upsert(t, s, "transaction_id", broadcast_keys_max_rows=100 if broadcast else None).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(upsert_model(target, source), key=repr)
+
+
+D0, RUN = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+vals = st.one_of(st.none(), st.sampled_from(["x", "y"]))
+hist_rows = st.tuples(st.one_of(st.none(), st.integers(1, 6)), vals, st.integers(1, 3), st.booleans())
+snap_rows = st.tuples(st.one_of(st.none(), st.integers(1, 8)), vals, st.integers(1, 3))
+
+
+def scd2_model(history, snapshot, null_safe):
+    def differs(a, b):
+        if null_safe:
+            return a != b
+        return a is not None and b is not None and a != b
+
+    snap = {s[0]: s for s in snapshot if s[0] is not None}
+    out = []
+    for k, c, q, start, end, active in history:
+        s = snap.get(k) if (active and k is not None) else None
+        if s is not None and (differs(c, s[1]) or differs(q, s[2])):
+            out.append((k, c, q, start, RUN, False))
+        else:
+            out.append((k, c, q, start, end, active))
+    kept = {r[0] for r in out if r[5] and r[0] is not None}
+    out += [(k, c, q, RUN, None, True) for k, c, q in snapshot if k is None or k not in kept]
+    return out
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(hist_rows, max_size=20),
+    st.lists(snap_rows, max_size=12).map(lambda rs: list({r[0]: r for r in rs if r[0] is not None}.values()) + [r for r in rs if r[0] is None]),
+    st.booleans(),
+)
+def test_scd2_matches_model(spark, hist, snapshot, null_safe):
+    from strata.operators.scd2 import scd2_apply
+
+    history = [(k, c, q, D0, None if active else RUN, active) for k, c, q, active in hist]
+    h = spark.createDataFrame(history, "transaction_id long, c string, q int, start_date date, end_date date, is_active boolean")
+    s = spark.createDataFrame(snapshot, "transaction_id long, c string, q int")
+    got = scd2_apply(h, s, RUN, tracked=("c", "q"), null_safe=null_safe).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(scd2_model(history, snapshot, null_safe), key=repr)
