@@ -210,3 +210,30 @@ def test_ingest_operators(spark):
     assert add_ingestion_timestamp(df, at).select("ingestion_timestamp").distinct().count() == 1
     d = spark.createDataFrame([(dt.date(2024, 6, 30),), (dt.date(2024, 7, 3),), (None,)], "d date")
     assert [r[0] for r in d.select(days_since("d", dt.date(2024, 7, 1))).collect()] == [1, -2, None]
+
+
+def test_redelivery_compares_line_multisets(spark):
+    import datetime as dt
+
+    from strata.plans.feed_audit import redeliveries
+
+    t = lambda d: dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+    files = spark.createDataFrame(
+        [
+            (1, "a.csv", t(1)), (2, "a.csv", t(2)),   # same lines, same counts
+            (3, "b.csv", t(1)), (4, "b.csv", t(3)),   # same lines, a repeat in one copy
+            (5, "c.csv", t(1)), (6, "c.csv", t(1)),   # both empty; tie on time
+            (7, "d.csv", t(1)), (8, "d.csv", t(2)),   # one copy empty
+            (9, "e.csv", t(1)),                       # delivered once
+        ],
+        "file_id long, file_name string, delivered_at timestamp",
+    )
+    line = lambda f, i, v: (i, f, v, None, None, None, None, None, None, None, None)
+    feed = spark.createDataFrame(
+        [line(1, 1, "x"), line(1, None, None), line(2, None, None), line(2, 1, "x"),
+         line(3, 1, "x"), line(4, 1, "x"), line(4, 1, "x"), line(7, 1, "x"), line(9, 1, "x")],
+        "transaction_id long, file_id long, date string, gender string, age string, age_group string, "
+        "product_category string, quantity string, price_per_unit string, total_amount string, store_code string",
+    )
+    got = {r["file_name"]: (r["deliveries"], r["first_file_id"], r["last_file_id"], r["identical"]) for r in redeliveries(files, feed).collect()}
+    assert got == {"a.csv": (2, 1, 2, True), "b.csv": (2, 3, 4, False), "c.csv": (2, 5, 6, True), "d.csv": (2, 7, 8, False)}
