@@ -141,3 +141,47 @@ def test_scd2_matches_model(spark, hist, snapshot, null_safe):
     s = spark.createDataFrame(snapshot, "transaction_id long, c string, q int")
     got = scd2_apply(h, s, RUN, tracked=("c", "q"), null_safe=null_safe).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(scd2_model(history, snapshot, null_safe), key=repr)
+
+
+intervals = st.tuples(
+    st.integers(1, 3),
+    st.integers(0, 6),
+    st.one_of(st.none(), st.integers(0, 6)),
+    st.booleans(),
+)
+
+
+def integrity_model(rows):
+    out = {}
+    by_id = {}
+    for k, s, e, active in rows:
+        by_id.setdefault(k, []).append((s, e, active))
+    for k, vs in by_id.items():
+        def days(s, e):
+            return set(range(s, 10 if e is None else e))
+        pairs = sum(
+            1 for i in range(len(vs)) for j in range(i + 1, len(vs)) if days(vs[i][0], vs[i][1]) & days(vs[j][0], vs[j][1])
+        )
+        active = sum(v[2] for v in vs)
+        open_ = sum(v[1] is None for v in vs)
+        empty = sum(v[1] is not None and v[0] == v[1] for v in vs)
+        if active != 1 or open_ != active or pairs > 0 or empty > 0:
+            out[k] = (len(vs), active, open_, empty, pairs)
+    return out
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(intervals, min_size=1, max_size=25))
+def test_integrity_matches_pairwise_count(spark, rows):
+    from strata.plans.history import integrity
+
+    base = dt.date(2024, 1, 1)
+    day = lambda n: None if n is None else base + dt.timedelta(days=n)
+    df = spark.createDataFrame(
+        [(k, day(s), day(e), a) for k, s, e, a in rows], "transaction_id long, start_date date, end_date date, is_active boolean"
+    )
+    got = {
+        r["transaction_id"]: (r["versions"], r["active_versions"], r["open_versions"], r["empty_intervals"], r["overlapping_pairs"])
+        for r in integrity(df).collect()
+    }
+    assert got == integrity_model(rows)
