@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -13,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import input_table, work_dir
-from .words import text_bytes, text_slices
+from .words import LOWER, text_bytes, text_slices
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that one task packs at once; more pieces make more tasks.
 PIECES_AT_ONCE = 50_000
 #: Parts of texts whose ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
@@ -37,17 +38,41 @@ class TextIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {b"": b""}
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = {mark: self.encode([mark])[0] for mark in (b"", b",", b".")}
+
+    def encode(self, parts: list[bytes]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast([x.decode() for x in parts], add_special_tokens=False)]
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode words of letters in one go: each ends at the one token that ends a word."""
+        ids = self.encode([b" ".join(words)])[0]
+        cuts = [0, *(4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 4).tolist()]
+        if len(cuts) != len(words) + 1:
+            return self.encode(words)
+        return [ids[a:b] for a, b in pairwise(cuts)]
+
+    def learn(self, parts: set[bytes]) -> None:
+        words, others = [], []
+        for part in parts:
+            mark = part[-1:] if part[-1:] in self.marks else b""
+            word = part[:len(part) - len(mark)].translate(LOWER)
+            (words if word.decode().isalpha() else others).append((part, word, mark))
+        new = list({word for _, word, _ in words} - self.known.keys())
+        for some in (new[i:i + 1000] for i in range(0, len(new), 1000)):
+            self.known.update(zip(some, self.encode_words(some), strict=True))
+        self.known.update((part, self.known[word] + self.marks[mark]) for part, word, mark in words)
+        self.known.update(zip([x[0] for x in others], self.encode([x[0] for x in others]), strict=True))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         parts = [x.replace(b"\n", b" ").split(b" ") for x in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {b"": b""}
-        new = list(set().union(*parts) - self.known.keys())
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            for part, got in zip(some, self.tokenizer.encode_batch_fast([x.decode() for x in some], add_special_tokens=False), strict=True):
-                self.known[part] = np.array(got.ids, "<u4").tobytes()
+            self.known = {}
+        new = set().union(*parts) - self.known.keys()
+        self.learn(new)
         ids = [b"".join(map(self.known.__getitem__, x)) for x in parts]
         for part in new:
             if len(part) > 100:
