@@ -33,14 +33,14 @@ class WordHashes(dict):
 HASHES = WordHashes()
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a bounded number of text bytes (or one row)."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + TEXT_BYTES, side="right")))
+            end = max(start + 1, int(np.searchsorted(sizes, before + limit, side="right")))
             yield batch.slice(start, end - start)
             start = end
 
@@ -50,15 +50,15 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [x or b"" for x in batch[column].cast(pa.binary()).to_pylist()]
 
 
-def hash_words(texts: list[bytes], lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: list[bytes], lower: bool, known: WordHashes = HASHES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, text after text, and where each text's words start
     (with the end of the last as an extra entry)."""
     words = [(x.translate(LOWER) if lower else x).split() for x in texts]
     starts = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(x) for x in words], out=starts[1:])
-    if len(HASHES) > REMEMBERED:
-        HASHES.clear()
-    return np.fromiter(map(HASHES.__getitem__, chain.from_iterable(words)), np.uint64, int(starts[-1])), starts
+    if len(known) > REMEMBERED:
+        known.clear()
+    return np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.uint64, int(starts[-1])), starts
 
 
 def mix(x: np.ndarray) -> np.ndarray:
