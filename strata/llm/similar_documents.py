@@ -31,9 +31,10 @@ EXTRA = 32
 #: Tokens whose frequency is known to all tasks; the rest count as rare.  It changes the work, not the result.
 COMMON_TOKENS = 200_000
 COMMON_FROM = 5
-SKETCH_BITS = 1024
+#: Bits of the smallest sketch, and the tokens it is for.
+SKETCH_BITS, SKETCH_TOKENS = 1024, 600
 #: Nodes of one key or candidate group that a task compares at once.  Larger groups are compared block against block.
-BLOCK = 2000
+BLOCK = 1000
 #: Stands for a missing doc_id.
 NO_ID = -(1 << 63)
 
@@ -51,8 +52,41 @@ def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
 
 def sketch(tokens: np.ndarray) -> bytes:
     """Of each bit, whether an odd number of tokens fall on it.  Two sketches
-    differ in at most as many bits as the sets do in tokens."""
-    return np.packbits((np.bincount((mix(tokens) >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+    differ in at most as many bits as the sets do in tokens.  Larger sets have
+    larger sketches, whose halves can be folded together to compare them."""
+    bits = SKETCH_BITS << sketch_level(len(tokens))
+    return np.packbits((np.bincount((mix(tokens) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def sketch_level(n: int) -> int:
+    return (-(-n // SKETCH_TOKENS) - 1).bit_length() if n else 0
+
+
+class Nearness:
+    """Tells from sketches which of some sets could be similar enough."""
+
+    def __init__(self, sizes: np.ndarray, sketches: list[bytes], percent: int):
+        self.sizes, self.percent, self.folded = sizes, percent, []
+        own = np.array([(len(x) * 8 // SKETCH_BITS).bit_length() - 1 for x in sketches])
+        self.own, self.level = own, np.maximum(own - 1, 0)  # similar sets are at most one level apart
+        for level in range(int(self.level.max()) + 1):
+            rows, words = np.flatnonzero(own >= level), SKETCH_BITS // 64 << level
+            place, bits = np.zeros(len(own), np.int64), np.zeros((len(rows), words), np.uint64)
+            place[rows] = np.arange(len(rows))
+            for i, row in enumerate(rows.tolist()):
+                bits[i] = np.bitwise_xor.reduce(np.frombuffer(sketches[row], np.uint64).reshape(-1, words), axis=0)
+            self.folded.append((place, bits))
+
+    def __call__(self, i, others: np.ndarray) -> np.ndarray:
+        """The sets differ in few enough tokens: at most (1 - t) / (1 + t) of both sizes."""
+        i = np.broadcast_to(i, others.shape)
+        most = (100 - self.percent) * (self.sizes[i] + self.sizes[others]) // (100 + self.percent)
+        near = (np.abs(self.sizes[i] - self.sizes[others]) <= most) & (self.own[others] >= self.level[i])
+        for level, (place, bits) in enumerate(self.folded):
+            at = np.flatnonzero(near & (self.level[i] == level))
+            if len(at):
+                near[at] = np.bitwise_count(bits[place[i[at]]] ^ bits[place[others[at]]]).sum(axis=1, dtype=np.int64) <= most[at]
+        return near
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -161,21 +195,16 @@ def candidate_links(keys: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(x for x in batches if x.num_rows):
             ids, sizes = table["id"].to_numpy(), table["n_shingles"].to_numpy()
-            bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            near = Nearness(sizes, table["sketch"].to_pylist(), percent)
             token, a, b = (table[x].to_numpy() for x in ("token", "block_a", "block_b"))
             edges = np.flatnonzero(np.concatenate([[True], (np.diff(token) != 0) | (np.diff(a) != 0) | (np.diff(b) != 0), [True]]))
 
-            def near(i, others, sizes=sizes, bits=bits):
-                """The sets differ in few enough tokens: at most (1 - t) / (1 + t) of both sizes."""
-                apart = np.bitwise_count(bits[i] ^ bits[others]).sum(axis=-1, dtype=np.int64)
-                return apart * (100 + percent) <= (100 - percent) * (sizes[i] + sizes[others])
-
             length = np.diff(edges)
             two = edges[:-1][length == 2]
             two = two[near(two, two + 1)]
             left, right = [ids[two]], [ids[two + 1]]
             for start, n in zip(edges[:-1][length > 2].tolist(), length[length > 2].tolist(), strict=True):
-                root = join_linked(n, lambda i, s=start, n=n: near(s + i, slice(s, s + n)))
+                root = join_linked(n, lambda i, s=start, n=n, near=near: near(s + i, np.arange(s, s + n)))
                 left.append(ids[start:start + n][root != np.arange(n)])
                 right.append(ids[start + root[root != np.arange(n)]])
             links = np.unique(np.stack([np.concatenate(left), np.concatenate(right)]), axis=1)
