@@ -26,7 +26,7 @@ CLASSES = 1 + WORD_CLASSES + ENDINGS
 #: The token that ends each text; it is also what stands before the first word.
 END = 0
 #: Words whose counts every task gets; the counts of others are joined.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 SMOOTH = 0.1
 
 
