@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import work_dir
+
 #: Headers of a 304 response that never replace stored ones: they describe its own message or connection.
 KEPT_HEADERS = (
     "connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive", "proxy-authenticate",
@@ -44,11 +46,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Fields of WARC records, of which each row holds one as text in ``record``.
 
     A record is its own headers, a blank line, the HTTP headers, a blank line
-    and the body.  Missing parts are NULL or empty.
+    and the body; lines end in CR LF.  Missing parts are NULL or empty.
     """
-    part = F.split("record", "\r?\n\r?\n", 3)
-    own, http = header_lines(F.get(part, 0)), F.get(part, 1)
-    return records.select(own.alias("own"), http.alias("http"), F.get(part, 2).alias("payload")).select(
+    head = F.substring_index("record", "\r\n\r\n", 2)
+    part = F.split("head", "\r\n\r\n", 2)
+    return records.select(head.alias("head"), F.substring("record", F.length(head) + 5, F.length("record")).alias("payload")).select(
+        header_lines(F.get(part, 0)).alias("own"), F.get(part, 1).alias("http"), "payload").select(
         header("own", "warc-record-id").alias("record_id"), F.lower(header("own", "warc-type")).alias("record_type"), header("own", "warc-target-uri").alias("url"),
         F.try_to_timestamp(header("own", "warc-date")).alias("captured_at"), F.regexp_extract("http", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
         header_lines(F.col("http")).alias("headers"), "payload")
@@ -82,9 +85,12 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     ETags compare weakly.  Records without an id, URL or date match nothing.
     Repeated record ids count once.
     """
-    parsed = parse_records(records).withColumn("key", canonical_url(F.col("url"))).withColumn("at", F.unix_micros("captured_at")) \
+    spark, folder = records.sparkSession, work_dir(records.sparkSession, "captures")
+    parse_records(records).withColumn("key", canonical_url(F.col("url"))).withColumn("at", F.unix_micros("captured_at")) \
         .withColumn("is_full", (F.col("record_type") == "response") & (F.col("status") == 200)) \
-        .where(F.col("is_full") | ((F.col("record_type") == "revisit") & (F.col("status") == 304)))
+        .where(F.col("is_full") | ((F.col("record_type") == "revisit") & (F.col("status") == 304))) \
+        .write.parquet(folder)
+    parsed = spark.read.parquet(folder)
     revisits = parsed.where("not is_full").drop("payload", "is_full", "at", "key").dropDuplicates(["record_id"])
     sources = parsed.where("is_full").select(F.col("record_id").alias("source_id"), F.col("headers").alias("stored"), "payload").dropDuplicates(["source_id"])
     joined = revisits.join(earlier_responses(parsed, bucket_seconds), "record_id", "left").join(sources, "source_id", "left")

@@ -153,11 +153,11 @@ def without_repeats(texts: DataFrame, window: int) -> DataFrame:
             for text, rows in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["repeated"].to_pylist(), strict=True):
                 if rows:
                     spans = [x.span() for x in WORD.finditer(text)]
-                    flags = np.zeros(len(spans) + 64, bool)
                     starts, hits = np.array([x["start"] for x in rows]), np.array([x["hits"] for x in rows])
+                    flags = np.zeros(max(len(spans), int(starts.max())) + 64, bool)
                     for bit in range(SEGMENT_WINDOWS):
                         flags[starts[(hits >> bit) & 1 == 1] + bit] = True
-                    gone = covered(flags[:len(spans)], window, len(spans))
+                    gone = covered(flags[:max(0, len(spans) - window + 1)], window, len(spans))
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]])))
                     parts, at = [], 0
                     for first, after in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
