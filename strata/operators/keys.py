@@ -10,28 +10,21 @@ from pyspark.sql import functions as F
 from ..sources.tables import cut_lineage
 
 
-# Up to this many rows are numbered by one global window in a single task.
-SINGLE_TASK_MAX_ROWS = 1_000_000
+def member_keys(df: DataFrame, order_by: Sequence[Column], key: str) -> DataFrame:
+    """Number the members of a dimension 1..N in the order ``order_by``.
+
+    One task numbers them all, so this is for distinct attribute values, which
+    do not grow with the facts; use :func:`dense_keys` for ids.
+    """
+    return df.withColumn(key, F.row_number().over(Window.orderBy(*order_by)).cast("long"))
 
 
-def dense_keys(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    key: str,
-    partitions: int | None = None,
-    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
-) -> DataFrame:
+def dense_keys(df: DataFrame, order_by: Sequence[Column], key: str, partitions: int | None = None) -> DataFrame:
     """Number the rows of ``df`` 1..N in the order ``order_by``.
 
     ``order_by`` must be a total order over the rows (distinct rows ordered
     by all their columns), so the numbering is deterministic.
 
-    The rows are counted first (and cached, since they are read again).  Up
-    to ``single_task_max_rows`` rows, such as the members of a dimension,
-    are numbered by ``row_number()`` over one global window; that bound is
-    what makes a single task acceptable.  Larger inputs take the two-pass
-    scheme below.
-
     Two passes instead of ``row_number()`` over one global window, which
     would pull every row into one task:
 
@@ -43,10 +36,6 @@ def dense_keys(
        and add offset + position + 1.
     """
     spark = df.sparkSession
-    cached = df.persist()
-    if cached.count() <= single_task_max_rows:
-        return cached.withColumn(key, F.row_number().over(Window.orderBy(*order_by)).cast("long"))
-    cached.unpersist()
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.spark_partition_id()
     ranged = (
@@ -77,8 +66,8 @@ def dense_keys(
 
 def surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
     """Dense keys 1..N named ``name`` in the order ``order_by`` (see
-    :func:`dense_keys`)."""
-    return dense_keys(df, order_by, name)
+    :func:`member_keys`)."""
+    return member_keys(df, order_by, name)
 
 
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -144,7 +144,7 @@ def merge_summary(batch: DataFrame, bronze: DataFrame, max_rows: int = BROADCAST
     broadcast when small) batch, so the large side is never shuffled;
     inserts are the batch ids that found no Bronze row."""
     k = F.col("transaction_id")
-    batch = batch.persist()
+    batch = tables.stored(batch, "merge-batch")
     b = batch.where(k.isNotNull()).select(
         "transaction_id", *[F.col(c).alias(f"b_{c}") for c in retail.BUSINESS_FIELDS], F.lit(True).alias("_b")
     )

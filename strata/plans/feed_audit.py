@@ -271,7 +271,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         "outcome", F.when(F.size("reasons") > 0, "quarantined").otherwise("loadable")
     )
     marked.write.partitionBy("outcome").parquet(f"{root}/feed_lines")
-    return tables.read_table(spark, f"{root}/feed_lines/outcome=quarantined")
+    return spark.read.schema(marked.schema).parquet(f"{root}/feed_lines").where("outcome = 'quarantined'").drop("outcome")
 
 
 def late_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

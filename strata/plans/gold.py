@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..operators.joins import lookup_key
-from ..operators.keys import dense_keys, distinct_members
+from ..operators.keys import distinct_members, surrogate_key
 from ..sources import tables
 
 CUSTOMER_ATTRS = ("gender", "age", "age_group")
@@ -23,21 +23,21 @@ def _asc_nulls_first(cols):
 def dim_customer(silver: DataFrame) -> DataFrame:
     """Distinct (gender, age, age_group), keyed by gender, age group, age."""
     members = distinct_members(silver, CUSTOMER_ATTRS)
-    keyed = dense_keys(members, _asc_nulls_first(CUSTOMER_ORDER), "customer_key")
+    keyed = surrogate_key(members, _asc_nulls_first(CUSTOMER_ORDER), "customer_key")
     return keyed.select("customer_key", *CUSTOMER_ATTRS)
 
 
 def dim_product(silver: DataFrame) -> DataFrame:
     """Distinct (product_category, price_category), keyed in that order."""
     members = distinct_members(silver, PRODUCT_ATTRS)
-    keyed = dense_keys(members, _asc_nulls_first(PRODUCT_ATTRS), "product_key")
+    keyed = surrogate_key(members, _asc_nulls_first(PRODUCT_ATTRS), "product_key")
     return keyed.select("product_key", *PRODUCT_ATTRS)
 
 
 def dim_date(silver: DataFrame) -> DataFrame:
     """Observed sale dates, keyed chronologically, with calendar parts."""
     members = distinct_members(silver, ["date"])
-    keyed = dense_keys(members, _asc_nulls_first(["date"]), "date_key")
+    keyed = surrogate_key(members, _asc_nulls_first(["date"]), "date_key")
     return keyed.withColumns(C.calendar_parts("date")).select("date_key", "date", "year", "month", "day", "quarter")
 
 

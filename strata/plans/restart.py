@@ -15,6 +15,8 @@ from ..sources import tables
 from .bronze import MERGE_AT, replay_reduce, stamp
 
 LOG_COLUMNS = ("file_id", "run_id", "event", "logged_at", "message")
+#: Note in the Bronze table of the files that this loader has put into it.
+APPLIED = "applied_files"
 
 
 def pending_files(files: DataFrame, log: DataFrame) -> DataFrame:
@@ -34,6 +36,11 @@ def _events(files: DataFrame, run_id: int, event: str, message: str | None = Non
     )
 
 
+def _applied(files: DataFrame, before: DataFrame | None) -> DataFrame:
+    ids = files.select("file_id")
+    return ids if before is None else before.union(ids).distinct()
+
+
 def apply_pending(
     spark: SparkSession,
     feed: DataFrame,
@@ -61,11 +68,16 @@ def apply_pending(
     Logging per file: 'started' before the rewrite; 'done' after the new
     Bronze is stored, or 'failed' with the error.  Files whose header is
     rejected are logged 'failed' and skipped.  Bronze is replaced only once
-    the new table is whole, so it stays readable if the run stops; files
-    already 'done' are skipped on the next run.
+    the new table is whole, so it stays readable if the run stops.  The new
+    table notes which files it holds, in the same step; those and files
+    already 'done' are skipped on the next run, so none is applied twice.
     """
     log = tables.read_table(spark, log_path)
-    checked = header_checks(pending_files(files, log))
+    pending = pending_files(files, log)
+    applied = tables.read_note(spark, bronze_path, APPLIED)
+    if applied is not None:
+        pending = pending.join(applied, "file_id", "left_anti")
+    checked = header_checks(pending)
     accepted = checked.where(F.col("status") == "accepted").select(*files.columns)
     rejected = checked.where(F.col("status") == "rejected").select(*files.columns)
     out = out_path or bronze_path
@@ -85,10 +97,10 @@ def apply_pending(
             tables.read_table(spark, bronze_path), batch, retail.KEY, check_unique=False,
             broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS,
         )
-        tables.replace_table(merged, out)
+        tables.replace_table(merged, out, {APPLIED: _applied(accepted, applied)})
         batch.unpersist()
     except Exception as err:
-        tables.append_table(_events(accepted, run_id, "failed", str(err)[:1000]), log_path)
+        tables.append_table(_events(accepted, run_id, "failed", str(err)), log_path)
         raise
     tables.append_table(_events(accepted, run_id, "done"), log_path)
     return tables.read_table(spark, out)
@@ -109,10 +121,10 @@ def _apply_each(spark, feed, accepted, bronze_path, log_path, out, run_id, at) -
                 tables.read_table(spark, current), batch, retail.KEY, check_unique=False,
                 broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS,
             )
-            tables.replace_table(merged, out)
+            tables.replace_table(merged, out, {APPLIED: _applied(one, tables.read_note(spark, current, APPLIED))})
             batch.unpersist()
         except Exception as err:
-            tables.append_table(_events(one, run_id, "failed", str(err)[:1000]), log_path)
+            tables.append_table(_events(one, run_id, "failed", str(err)), log_path)
             raise
         tables.append_table(_events(one, run_id, "done"), log_path)
         current = out

@@ -77,6 +77,7 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
     ``mergeSchema`` lets a table that gained columns by appends read with the
     widest schema; older files read NULL in the new columns.
     """
+    recover_table(spark, path)
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
@@ -95,17 +96,63 @@ def write_if_absent(df: DataFrame, path: str) -> bool:
     return True
 
 
-def replace_table(df: DataFrame, path: str) -> None:
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared root and read back, for
+    results that several steps use."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Tables that this process has written; only their old versions are deleted.
+_written: set[str] = set()
+
+
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Finish a replacement that stopped between its two renames, by putting
+    the old table back."""
+    fs, p = _jvm_path(spark, path)
+    if fs.exists(p):
+        return
+    aside = fs.globStatus(p.suffix(".old-*"))
+    if aside:
+        fs.rename(max(aside, key=lambda x: x.getModificationTime()).getPath(), p)
+
+
+def replace_table(df: DataFrame, path: str, notes: dict[str, DataFrame] | None = None) -> None:
     """Replace rows and schema of the table at ``path``.
 
-    When a table is already stored there, the plan may read the very files
-    it replaces, so the new rows are first materialised completely in the
-    shared checkpoint folder; the replacement then only starts once the new
-    table is whole.  A new path is written directly.
+    The new table is written beside the old one and takes its place by a rename
+    once it is whole, so a failed write leaves the old table as it was, also
+    when ``df`` reads it.  ``notes`` are small tables stored with the rows, in the
+    same step (see :func:`read_note`).
+
+    The old version stays beside as ``<path>.old-...`` unless this process wrote
+    it; remove it when no reader needs it any more.
     """
-    if path_exists(df.sparkSession, path):
-        df = cut_lineage(df)
-    df.write.mode("overwrite").parquet(path)
+    spark, path = df.sparkSession, path.rstrip("/")
+    recover_table(spark, path)
+    mark = uuid.uuid4().hex[:12]
+    new, old = f"{path}.new-{mark}", f"{path}.old-{mark}"
+    df.write.parquet(new)
+    for name, note in (notes or {}).items():
+        note.write.parquet(f"{new}/_notes/{name}")
+    fs, at = _jvm_path(spark, path)
+    before = fs.exists(at)
+    if before and not fs.rename(at, _jvm_path(spark, old)[1]):
+        raise OSError(f"{path} could not be moved aside")
+    if not fs.rename(_jvm_path(spark, new)[1], at):
+        raise OSError(f"{new} could not be moved to {path}")
+    if before and path in _written:
+        fs.delete(_jvm_path(spark, old)[1], True)
+    _written.add(path)
+    spark.catalog.refreshByPath(path)
+
+
+def read_note(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """A note stored with the current version of a table, if it has one."""
+    note = f"{path.rstrip('/')}/_notes/{name}"
+    return spark.read.parquet(note) if table_exists(spark, note) else None
 
 
 def _schema_fields(schema: StructType) -> list[tuple[str, str]]:
@@ -153,23 +200,20 @@ def sql_over_tables(spark: SparkSession, tables: dict[str, DataFrame], query: st
     return spark.sql(query)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for paths handed to local tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
     "append_table",
     "cut_lineage",
     "ensure_checkpoint_dir",
     "input_table",
-    "local_path",
     "overwrite_table",
     "path_exists",
+    "read_note",
     "read_table",
+    "recover_table",
     "replace_table",
     "shared_root",
     "sql_over_tables",
+    "stored",
     "table_exists",
     "work_dir",
     "write_if_absent",

@@ -37,13 +37,21 @@ def cleaned_snapshot(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def not_outdated(snapshot: DataFrame, history: DataFrame, run_day) -> DataFrame:
+    """Rows of ``snapshot`` whose id has no version that starts or ends after
+    ``run_day``; an older delivery must not close what came later."""
+    later = history.where((F.col("start_date") > F.lit(run_day)) | (F.col("end_date") > F.lit(run_day))).select("transaction_id").distinct()
+    return snapshot.join(later, "transaction_id", "left_anti")
+
+
 def stream_history(
     spark: SparkSession, lines_dir: str, files: DataFrame, initial_history: str, history_root: str, checkpoint_dir: str
 ) -> DataFrame:
     """Apply each landed incremental file to the history as it arrives.
 
     Each micro-batch closes changed active versions and opens new ones with
-    the file's delivery day as run date, committing one history version per
+    the file's delivery day as run date; ids that the history already knows
+    a later state of are left alone.  One history version is committed one history version per
     batch id (a replay rewrites the same version)."""
     manifest = (
         accepted_files(files)
@@ -59,7 +67,7 @@ def stream_history(
                 return
             run_day = snap.agg(F.max("processing_date")).first()[0]
             prev = history.read_latest(before=batch_id, default=initial_history)
-            history.write(scd2_apply(prev, snap, run_day, check_unique=False), batch_id)
+            history.write(scd2_apply(prev, not_outdated(snap, prev, run_day), run_day, check_unique=False), batch_id)
         finally:
             snap.unpersist()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedupe import ascending_nulls_last, count_copies, keep_first
 from strata.operators.headers import header_checks, normalize_columns, normalize_name, select_required
-from strata.operators.keys import dense_keys
+from strata.operators.keys import dense_keys, member_keys
 from strata.operators.merge import upsert
 from strata.operators.scd2 import scd2_apply
 
@@ -74,8 +74,8 @@ def test_dense_keys_match_global_row_number(spark):
     rows = [(None if i % 13 == 0 else f"g{i % 9}", i % 17) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, n int").distinct()
     order = [F.col("g").asc_nulls_first(), F.col("n").asc_nulls_first()]
-    got = {(r["g"], r["n"]): r["k"] for r in dense_keys(df, order, "k", partitions=6, single_task_max_rows=0).collect()}
-    small = {(r["g"], r["n"]): r["k"] for r in dense_keys(df, order, "k").collect()}
+    got = {(r["g"], r["n"]): r["k"] for r in dense_keys(df, order, "k", partitions=6).collect()}
+    small = {(r["g"], r["n"]): r["k"] for r in member_keys(df, order, "k").collect()}
     want = {(r["g"], r["n"]): r["k"] for r in df.withColumn("k", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
     assert sorted(got.values()) == list(range(1, len(got) + 1))

@@ -44,3 +44,26 @@ def test_batched_and_per_file_agree_and_rerun_is_a_no_op(spark):
     assert still.where(F.col("status") == "accepted").count() == 0
     again = restart.apply_pending(spark, feed, files, f"{root_b}/bronze", log_b, f"{root_b}/bronze_again", one_file_at_a_time=True)
     assert _rows(again) == _rows(b)
+
+
+def test_stop_before_the_done_events_applies_nothing_twice(spark, monkeypatch):
+    feed, files = tables.input_table(spark, D, "txn_feed"), tables.input_table(spark, D, "feed_files")
+    root, log = _seeded_log(spark, "restart-stopped")
+    tables.input_table(spark, D, "bronze_txn").write.parquet(f"{root}/bronze")
+    append = tables.append_table
+
+    def stop_at_done(df, path):
+        if df.where("event = 'done'").isEmpty():
+            append(df, path)
+        else:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(tables, "append_table", stop_at_done)
+    try:
+        restart.apply_pending(spark, feed, files, f"{root}/bronze", log)
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.undo()
+    stopped = _rows(tables.read_table(spark, f"{root}/bronze"))
+    assert len(stopped) > tables.input_table(spark, D, "bronze_txn").count()
+    assert _rows(restart.apply_pending(spark, feed, files, f"{root}/bronze", log)) == stopped

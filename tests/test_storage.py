@@ -54,3 +54,19 @@ def test_sql_over_tables(spark):
     df = spark.createDataFrame([(1,), (2,)], "x int")
     out = tables.sql_over_tables(spark, {"t": df}, "WITH s AS (SELECT x * 2 AS y FROM t) SELECT sum(y) FROM s")
     assert out.first()[0] == 6
+
+
+def test_failed_replacement_leaves_the_old_table(spark, root):
+    path = os.path.join(root, "t")
+    tables.replace_table(spark.createDataFrame([(1, "a")], "id long, v string"), path)
+    broken = tables.read_table(spark, path).withColumn("id", F.raise_error(F.lit("made up")).cast("long"))
+    with pytest.raises(Exception, match="made up"):
+        tables.replace_table(broken, path)
+    assert [tuple(r) for r in tables.read_table(spark, path).collect()] == [(1, "a")]
+
+
+def test_stop_between_renames_is_recovered(spark, root):
+    path = os.path.join(root, "t")
+    spark.createDataFrame([(1, "a")], "id long, v string").write.parquet(path)
+    os.rename(path, f"{path}.old-1")
+    assert [tuple(r) for r in tables.read_table(spark, path).collect()] == [(1, "a")]
