@@ -16,15 +16,12 @@ from strata.llm.packing import pack_documents
 from strata.llm.quality import keep_good
 from strata.llm.similar_documents import keep_one_of_similar
 from strata.llm.substring_dedup import remove_repeats
-from strata.llm.words import left_join_by_id
 from strata.sources.tables import input_table, work_dir
 
 
-def with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with new texts by doc_id, and n_chars to match where it is a column."""
-    new = texts.select("doc_id", F.col("text").alias("_text")).dropDuplicates(["doc_id"])
-    out = left_join_by_id(docs, new).withColumn("text", F.col("_text")).drop("_text")
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+def measured(new: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, with n_chars to match the new texts where it is one."""
+    return (new.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else new).select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +31,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that repeat an earlier run of three."""
-    out = dedupe_lines(docs).select(docs.columns)
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+    return measured(dedupe_lines(docs), docs)
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +41,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that occur again anywhere."""
-    return with_text(docs, remove_repeats(docs)).select(docs.columns)
+    return measured(remove_repeats(docs), docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

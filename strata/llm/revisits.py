@@ -50,7 +50,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     head = F.substring_index("record", "\r\n\r\n", 2)
     part = F.split("head", "\r\n\r\n", 2)
-    return records.select(head.alias("head"), F.substring("record", F.length(head) + 5, F.length("record")).alias("payload")).select(
+    return records.select(head.alias("head"), F.substring("record", F.length(head) + 5, F.lit(2**31 - 1)).alias("payload")).select(
         header_lines(F.get(part, 0)).alias("own"), F.get(part, 1).alias("http"), "payload").select(
         header("own", "warc-record-id").alias("record_id"), F.lower(header("own", "warc-type")).alias("record_type"), header("own", "warc-target-uri").alias("url"),
         F.try_to_timestamp(header("own", "warc-date")).alias("captured_at"), F.regexp_extract("http", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..sources.tables import input_table, work_dir
 from .fm_index import WordIndex
@@ -92,12 +93,12 @@ def segments(documents: DataFrame, window: int) -> DataFrame:
 
 
 def segment_words(texts: DataFrame, window: int) -> DataFrame:
-    """The words of chosen segments; ``texts`` has them in ``chosen``."""
+    """The words of chosen segments; ``texts`` has them in ``_chosen``."""
 
     def take(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, starts = hash_words(text_bytes(batch), lower=False)
-            lists = batch["chosen"]
+            lists = batch["_chosen"]
             rows, doc = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
             begin = starts[doc] + rows.field("start").to_numpy()
             size = 8 * (rows.field("windows").to_numpy().astype(np.int64) + window - 1)
@@ -127,31 +128,32 @@ def search_shards(found: DataFrame, shards: int, window: int) -> DataFrame:
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """doc_id and ``repeated``: places (word, bits of the windows from it on)
+    """doc_id and ``_repeated``: places (word, bits of the windows from it on)
     where windows start that occur more than once in ``documents``."""
     spark = documents.sparkSession
     folder = work_dir(spark, "segments")
-    segments(documents, window).write.parquet(f"{folder}/all")
+    segments(documents.select("doc_id", "text"), window).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
     twice = every.groupBy("seed").count().where("count > 1").select("seed")
     every.join(twice, "seed", "left_semi").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     distinct = candidates.groupBy("seed", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("one"), F.count(F.lit(1)).alias("copies"))
     shards = max(1, -(-candidates.count() // SHARD_SEGMENTS))
-    chosen = distinct.groupBy("one.doc_id").agg(F.collect_list(F.struct("one.start", "one.windows", "seed", "digest", "copies")).alias("chosen"))
-    words = segment_words(left_join_by_id(documents, chosen).where("chosen is not null"), window)
+    chosen = distinct.groupBy("one.doc_id").agg(F.collect_list(F.struct("one.start", "one.windows", "seed", "digest", "copies")).alias("_chosen"))
+    words = segment_words(left_join_by_id(documents, chosen).where("_chosen is not null"), window)
     hits = search_shards(words, shards, window)
-    return candidates.join(hits, ["seed", "digest"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "hits")).alias("repeated"))
+    return candidates.join(hits, ["seed", "digest"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "hits")).alias("_repeated"))
 
 
 def without_repeats(texts: DataFrame, window: int) -> DataFrame:
-    """The texts (doc_id, text, repeated) without the words of repeated windows."""
+    """The documents without the words of repeated windows (``_repeated``)."""
+    columns = [x for x in texts.columns if x != "_repeated"]
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             kept, n_words, n_removed = [], [], []
-            for text, rows in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["repeated"].to_pylist(), strict=True):
-                if rows:
+            for text, rows in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["_repeated"].to_pylist(), strict=True):
+                if rows and text:
                     spans = [x.span() for x in WORD.finditer(text)]
                     starts, hits = np.array([x["start"] for x in rows]), np.array([x["hits"] for x in rows])
                     flags = np.zeros(max(len(spans), int(starts.max())) + 64, bool)
@@ -170,22 +172,25 @@ def without_repeats(texts: DataFrame, window: int) -> DataFrame:
                     n_words.append(len((text or b"").split()))
                     n_removed.append(0)
                 kept.append(text)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+            new = pa.array(kept, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [*(new if x == "text" else batch[x] for x in columns), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], [*columns, "n_words", "n_removed"])
 
-    return texts.select("doc_id", "text", "repeated").mapInArrow(clean, "doc_id long, text string, n_words long, n_removed long")
+    return texts.mapInArrow(clean, StructType([*texts.select(columns).schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())]))
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """doc_id, text, n_words and n_removed of every document after each word was
-    taken out that lies in a window of ``window`` words that occurs anywhere
-    else in ``documents`` (once more in the same document is enough).
+    """``documents`` after each word was taken out of ``text`` that lies in a
+    window of ``window`` words that occurs anywhere else in the table (once more
+    in the same document is enough); two new last columns, ``n_words`` (before)
+    and ``n_removed``.  A column named like a new one gives way.
 
     All copies go, the first too.  Words compare as they are.  White space around
     what stays is left alone.  Texts of fewer words, empty and NULL texts come
     back as they are, without a word removed.  Rows that share a doc_id should
     be equal: what is found in one is taken out of each.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = documents.drop("n_words", "n_removed").withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
     return without_repeats(left_join_by_id(texts, repeated_windows(texts, window)), window)
 
 
@@ -193,4 +198,4 @@ def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document were removed, and a digest of the rest
     (SHA-256 of the words that stay, joined by one space)."""
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return remove_repeats(input_table(spark, data_dir, "documents")).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return remove_repeats(input_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
