@@ -61,6 +61,14 @@ def stamp(lines: DataFrame, at: dt.datetime | Column | None = None) -> DataFrame
     )
 
 
+def last_lines(lines: DataFrame, initial_first: bool = True) -> DataFrame:
+    """The line that each non-NULL id ends with after all files were applied;
+    initial files count as applied before the others."""
+    initial = [(F.col("batch_kind") == "initial").asc()] if initial_first else []
+    order = initial + _later_files_first() + ascending_nulls_last(retail.BUSINESS_FIELDS)
+    return keep_first(lines.where(F.col("transaction_id").isNotNull()), ["transaction_id"], order)
+
+
 def replay_reduce(lines: DataFrame, initial_as_one_batch: bool = True) -> DataFrame:
     """What applying batches one after another in delivery order leaves,
     computed in one pass.
@@ -72,11 +80,8 @@ def replay_reduce(lines: DataFrame, initial_as_one_batch: bool = True) -> DataFr
     selections, which Spark pre-reduces per partition before shuffling.
     """
     is_initial = F.col("batch_kind") == "initial"
-    later_first = [F.when(is_initial, 0).otherwise(1).desc()] if initial_as_one_batch else []
     fields = ascending_nulls_last(retail.BUSINESS_FIELDS)
-    keyed = keep_first(
-        lines.where(F.col("transaction_id").isNotNull()), ["transaction_id"], later_first + _later_files_first() + fields
-    )
+    keyed = last_lines(lines, initial_as_one_batch)
     batch = F.when(is_initial, F.lit(-1)).otherwise(F.col("file_id")) if initial_as_one_batch else F.col("file_id")
     unkeyed = keep_first(
         lines.where(F.col("transaction_id").isNull()).withColumn("_batch", batch), ["_batch"], _later_files_first() + fields
@@ -96,8 +101,10 @@ def initial_load(
 
 
 def incremental_batch(feed: DataFrame, files: DataFrame, at: dt.datetime = MERGE_AT) -> DataFrame:
-    """All accepted incremental files as one batch, one line per id."""
-    return stamp(reduce_batch(batch_lines(feed, files, "incremental")), at)
+    """All accepted incremental files as one batch, one line per id; the
+    initial files where no incremental one was delivered."""
+    kind = "initial" if files.where("batch_kind = 'incremental'").isEmpty() else "incremental"
+    return stamp(reduce_batch(batch_lines(feed, files, kind)), at)
 
 
 def incremental_merge(

@@ -3,6 +3,8 @@ fact at transaction grain, all built from Silver."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,22 @@ CUSTOMER_ATTRS = ("gender", "age", "age_group")
 CUSTOMER_ORDER = ("gender", "age_group", "age")
 PRODUCT_ATTRS = ("product_category", "price_category")
 
+#: Units and revenue by quarter, age group and price band.  The fact is summed
+#: by its keys first, so rows without a key meet the dimensions as one row.
+QUARTER_REPORT = """
+WITH sales AS (
+  SELECT customer_key, product_key, date_key, count(*) AS transactions, sum(quantity) AS units, sum(total_amount) AS revenue
+  FROM fact_sales GROUP BY customer_key, product_key, date_key
+)
+SELECT d.year, d.quarter, c.age_group, p.price_category,
+       sum(s.transactions) AS transactions, sum(s.units) AS units, sum(s.revenue) AS revenue
+FROM sales s
+LEFT JOIN dim_customer c ON s.customer_key = c.customer_key
+LEFT JOIN dim_product p ON s.product_key = p.product_key
+LEFT JOIN dim_date d ON s.date_key = d.date_key
+GROUP BY d.year, d.quarter, c.age_group, p.price_category
+"""
+
 
 def _asc_nulls_first(cols):
     return [F.col(c).asc_nulls_first() for c in cols]
@@ -65,6 +83,36 @@ def build_star(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict[s
     return out
 
 
+def extended(stored: DataFrame, silver: DataFrame, attrs: Sequence[str], order: Sequence[str], key: str) -> DataFrame:
+    """Keys and attributes of a stored dimension with the new members of
+    ``silver``, whose keys follow the greatest stored one in the order ``order``."""
+    new = silver.select(*attrs).subtract(stored.select(*attrs))
+    last = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    added = surrogate_key(new, _asc_nulls_first(order), key).withColumn(key, F.col(key) + last)
+    return stored.select(key, *attrs).unionByName(added)
+
+
+def refresh_star(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict[str, DataFrame]:
+    """Add the new members of Silver to the stored dimensions and rebuild the
+    fact.  Stored members stay and keep their keys, so saved reports stay valid."""
+    out = {}
+    for name, attrs, order, key in (
+        ("dim_customer", CUSTOMER_ATTRS, CUSTOMER_ORDER, "customer_key"),
+        ("dim_product", PRODUCT_ATTRS, PRODUCT_ATTRS, "product_key"),
+        ("dim_date", ("date",), ("date",), "date_key"),
+    ):
+        path = f"{gold_root}/{name}"
+        stored = tables.read_table(spark, path)
+        rows = extended(stored, silver, attrs, order, key)
+        if name == "dim_date":
+            rows = rows.withColumns(C.calendar_parts("date"))
+        tables.overwrite_table(rows.select(stored.columns), path)
+        out[name] = tables.read_table(spark, path)
+    tables.overwrite_table(fact_sales(silver, out["dim_customer"], out["dim_product"], out["dim_date"]), f"{gold_root}/fact_sales")
+    out["fact_sales"] = tables.read_table(spark, f"{gold_root}/fact_sales")
+    return out
+
+
 def reconcile(silver: DataFrame, fact: DataFrame) -> DataFrame:
     """One row comparing the fact with Silver: counts, revenue, NULL keys."""
     s = silver.agg(F.count(F.lit(1)).alias("silver_rows"), F.sum("total_amount").cast("long").alias("silver_revenue"))
@@ -127,6 +175,12 @@ def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(silver, star["fact_sales"])
 
 
+def star_quarter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly report asked in SQL of a freshly stored star schema."""
+    star = build_star(spark, _silver(spark, data_dir), tables.work_dir(spark, "gold"))
+    return tables.sql_over_tables(spark, star, QUARTER_REPORT)
+
+
 DIM_CUSTOMER_BUILD_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY gender ASC NULLS FIRST, age_group ASC NULLS FIRST, age ASC NULLS FIRST) AS BIGINT) AS customer_key,
        gender, age, age_group
@@ -163,3 +217,11 @@ SELECT CAST(count(*) AS BIGINT) AS silver_rows, CAST(count(*) AS BIGINT) AS fact
        CAST(count(*) FILTER (WHERE date IS NULL) AS BIGINT) AS null_date_keys
 FROM silver_txn
 """
+
+STAR_QUARTER_REPORT_SQL = """
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+       CASE WHEN gender IS NOT NULL AND age IS NOT NULL THEN age_group END AS age_group,
+       CASE WHEN product_category IS NOT NULL THEN price_category END AS price_category,
+       count(*) AS transactions, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(total_amount) AS BIGINT) AS revenue
+FROM silver_txn GROUP BY ALL
+"""
