@@ -1,8 +1,8 @@
-"""Rebuilding the type-2 history by replaying business days.
+"""Rebuilding the type-2 history by replaying the daily runs.
 
-Replaying day by day (merge the day's files into Bronze, rebuild Silver,
-update the history, run date the following day) rewrites every table once
-per day.  The same history follows from one pass:
+Each day on which incremental files arrived has one run.  Replaying run by run
+(merge the day's files into Bronze, rebuild Silver, update the history)
+rewrites every table once per day.  The same history follows from one pass:
 
 * A non-NULL id's Silver row only changes on a day one of its lines
   arrives, so only those (id, day) pairs can open or close versions.  They
@@ -19,8 +19,6 @@ per day.  The same history follows from one pass:
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +27,11 @@ from pyspark.sql import types as T
 from .. import retail
 from ..functions import cleaning as C
 from ..operators.dedupe import ascending_nulls_last, keep_first
+from ..operators.headers import accepted_files
 from ..sources import tables
-from .bronze import batch_lines
+from .bronze import INITIAL_LOAD_AT, batch_lines
 from .silver import passes_filters, typed_columns
 
-UTC = dt.timezone.utc
-
 
 def _silver_columns(df: DataFrame, run_day: F.Column, loaded_at: F.Column) -> DataFrame:
     """Silver rows of reduced lines, with the run date and load time given."""
@@ -104,32 +101,40 @@ def _history_schema(df: DataFrame) -> T.StructType:
 
 
 def replay_history(feed: DataFrame, files: DataFrame) -> DataFrame:
-    """The history left by replaying every business day of accepted files,
-    each day's run dated the following day and loading at its midnight UTC.
-    Initial files form the first day (their business date)."""
-    lines = batch_lines(feed, files).join(
-        F.broadcast(files.select("file_id", F.col("business_date").alias("day"))), "file_id"
+    """The history left by one run for each UTC day on which accepted
+    incremental files arrived, with that day as run date.
+
+    The initial files are in Bronze before the first run.  Without incremental
+    files there is no run, and so no history.
+    """
+    arrived = accepted_files(files).where("batch_kind = 'incremental'").select(C.utc_date("delivered_at").alias("day"))
+    days = sorted(r[0] for r in arrived.distinct().collect())
+    initial = F.col("batch_kind") == "initial"
+    first = F.lit(days[0] if days else None).cast("date")
+    lines = (
+        batch_lines(feed, files)
+        .withColumn("day", F.when(initial, first).otherwise(C.utc_date("delivered_at")))
+        .where(F.col("day").isNotNull())
     )
     order = [F.col("delivered_at").desc(), F.col("file_id").desc()] + ascending_nulls_last(retail.BUSINESS_FIELDS)
-    run_day = F.date_add(F.col("day"), 1)
-    loaded_at = F.timestamp_seconds(F.unix_date(run_day).cast("long") * 86400)
+    run_day = F.col("day")
+    loaded_at = F.when(initial, C.run_timestamp(INITIAL_LOAD_AT)).otherwise(F.col("delivered_at"))
 
-    keyed = keep_first(lines.where(F.col("transaction_id").isNotNull()), ["transaction_id", "day"], order)
+    keyed = keep_first(lines.where(F.col("transaction_id").isNotNull()), ["transaction_id", "day"], [initial.asc()] + order)
     keyed = _silver_columns(keyed, run_day, loaded_at)
     parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = keyed.repartition(parts, "transaction_id").sortWithinPartitions("transaction_id", "day")
     versions = ordered.mapInPandas(_walk_partition, _history_schema(keyed))
 
-    days = sorted(r[0] for r in lines.select("day").distinct().collect())
-    unkeyed = keep_first(lines.where(F.col("transaction_id").isNull()), ["day"], order)
+    unkeyed = keep_first(lines.where(F.col("transaction_id").isNull()), ["day", "batch_kind"], order)
     unkeyed = _silver_columns(unkeyed, run_day, loaded_at).where(F.col("valid_row"))
     later = F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d >= F.col("day")) if days else F.array().cast("array<date>")
-    per_run = unkeyed.withColumn("_run", F.explode(later)).withColumn("_run_date", F.date_add("_run", 1))
+    per_run = unkeyed.withColumn("_run", F.explode(later))
     null_versions = per_run.select(
         *[c for c in retail.SILVER_COLUMNS if c not in ("processing_date", "days_since_purchase")],
-        F.col("_run_date").alias("processing_date"),
-        F.datediff(F.col("_run_date"), F.col("date")).alias("days_since_purchase"),
-        F.col("_run_date").alias("start_date"),
+        F.col("_run").alias("processing_date"),
+        F.datediff(F.col("_run"), F.col("date")).alias("days_since_purchase"),
+        F.col("_run").alias("start_date"),
         F.lit(None).cast("date").alias("end_date"),
         F.lit(True).alias("is_active"),
     ).select(*retail.HISTORY_COLUMNS)
@@ -137,7 +142,7 @@ def replay_history(feed: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def history_replay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all business days into a new history table and return it."""
+    """Replay all daily runs into a new history table and return it."""
     out = f"{tables.work_dir(spark, 'history_replay_daily')}/history"
     tables.replace_table(
         replay_history(tables.input_table(spark, data_dir, "txn_feed"), tables.input_table(spark, data_dir, "feed_files")), out
