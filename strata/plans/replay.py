@@ -9,9 +9,8 @@ rewrites every table once per day.  The same history follows from one pass:
   are reduced to one line per (id, day) by the Bronze survivor rule, typed
   and checked as Silver does, and walked in day order per id.  The walk is
   sequential by nature (a NULL category is no change, so the active version
-  is not simply the previous day's row) and runs in ``mapInPandas`` over
-  rows hash-partitioned by id and sorted by (id, day); an id holds at most
-  one row per replay day, whatever the data volume.
+  is not simply the previous day's row), so it folds over the id's sorted
+  rows; an id holds at most one row per replay day, whatever the data volume.
 * Every daily history run opens a version for each NULL-id Silver row, so
   a NULL-id line that arrives on day a yields one version on each replay
   day from a on; these are exploded over the (bounded) list of days.
@@ -19,10 +18,11 @@ rewrites every table once per day.  The same history follows from one pass:
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import retail
 from ..functions import cleaning as C
@@ -50,54 +50,25 @@ def _silver_columns(df: DataFrame, run_day: F.Column, loaded_at: F.Column) -> Da
     )
 
 
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and v != v)
-
-
-def _walk_partition(batches):
-    """Type-2 walk over (id, day)-sorted Silver rows of one partition.
-
-    Rows of one id are contiguous; the versions of the id being walked are
-    held back until its rows end, since its open version may still close
-    in the next Arrow batch."""
-    silver_cols = list(retail.SILVER_COLUMNS)
-    tracked = list(retail.TRACKED_COLUMNS)
-    current, active, held = None, None, []
-    for pdf in batches:
-        pos = {c: i for i, c in enumerate(pdf.columns)}
-        k, valid, run = pos["transaction_id"], pos["valid_row"], pos["processing_date"]
-        take = [pos[c] for c in silver_cols]
-        cmp = [(silver_cols.index(c), pos[c]) for c in tracked]
-        done = []
-        for row in pdf.itertuples(index=False, name=None):
-            if row[k] != current:
-                done.extend(held)
-                current, active, held = row[k], None, []
-            if not row[valid]:
-                continue
-            if active is not None:
-                changed = False
-                for a_i, r_i in cmp:
-                    a, b = active[a_i], row[r_i]
-                    if not _missing(a) and not _missing(b) and a != b:
-                        changed = True
-                        break
-                if not changed:
-                    continue
-                active[-2], active[-1] = row[run], False
-            active = [row[i] for i in take] + [row[run], None, True]
-            held.append(active)
-        if done:
-            yield pd.DataFrame(done, columns=list(retail.HISTORY_COLUMNS))
-    if held:
-        yield pd.DataFrame(held, columns=list(retail.HISTORY_COLUMNS))
-
-
-def _history_schema(df: DataFrame) -> T.StructType:
-    fields = [df.schema[c] for c in retail.SILVER_COLUMNS]
-    return T.StructType(
-        fields + [T.StructField("start_date", T.DateType()), T.StructField("end_date", T.DateType()), T.StructField("is_active", T.BooleanType())]
+def _changed(old: F.Column, new: F.Column) -> F.Column:
+    """Whether a tracked column differs; a change to or from NULL is none."""
+    return reduce(or_, [F.coalesce(old[c] != new[c], F.lit(False)) for c in retail.TRACKED_COLUMNS])
+
+
+def _versions(silver: DataFrame) -> DataFrame:
+    """The versions of each id, from its Silver row on each day one arrived."""
+    days = silver.groupBy("transaction_id").agg(
+        F.sort_array(F.collect_list(F.struct("processing_date", *[c for c in retail.SILVER_COLUMNS if c != "processing_date"]))).alias("days")
+    )
+    opened = F.aggregate(
+        F.slice("days", 2, F.size("days")),
+        F.slice("days", 1, 1),
+        lambda kept, row: F.when(_changed(F.element_at(kept, -1), row), F.concat(kept, F.array(row))).otherwise(kept),
     )
+    ends = F.slice(F.col("opened")["processing_date"], 2, F.size("opened"))
+    each = days.select(opened.alias("opened")).select(ends.alias("ends"), F.posexplode("opened").alias("at", "version"))
+    end = F.get("ends", F.col("at"))
+    return each.select("version.*", F.col("version.processing_date").alias("start_date"), end.alias("end_date"), end.isNull().alias("is_active"))
 
 
 def replay_history(feed: DataFrame, files: DataFrame) -> DataFrame:
@@ -121,10 +92,7 @@ def replay_history(feed: DataFrame, files: DataFrame) -> DataFrame:
     loaded_at = F.when(initial, C.run_timestamp(INITIAL_LOAD_AT)).otherwise(F.col("delivered_at"))
 
     keyed = keep_first(lines.where(F.col("transaction_id").isNotNull()), ["transaction_id", "day"], [initial.asc()] + order)
-    keyed = _silver_columns(keyed, run_day, loaded_at)
-    parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keyed.repartition(parts, "transaction_id").sortWithinPartitions("transaction_id", "day")
-    versions = ordered.mapInPandas(_walk_partition, _history_schema(keyed))
+    versions = _versions(_silver_columns(keyed, run_day, loaded_at).where(F.col("valid_row"))).select(*retail.HISTORY_COLUMNS)
 
     unkeyed = keep_first(lines.where(F.col("transaction_id").isNull()), ["day", "batch_kind"], order)
     unkeyed = _silver_columns(unkeyed, run_day, loaded_at).where(F.col("valid_row"))

@@ -20,7 +20,7 @@ def cleaned_snapshot(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """A file's lines as Silver rows: one line per id by the within-file
     survivor rule, then typed, filled, filtered and enriched, with the
     file's delivery as load time and its UTC delivery day as run date."""
-    j = lines.join(F.broadcast(manifest), "file_id")
+    j = lines.join(manifest, "file_id")
     later_first = [F.col("delivered_at").desc(), F.col("file_id").desc()]
     j = keep_first(j, ["transaction_id"], later_first + ascending_nulls_last(retail.BUSINESS_FIELDS))
     run_day = C.utc_date("delivered_at")
@@ -51,7 +51,7 @@ def stream_history(
 
     Each micro-batch closes changed active versions and opens new ones with
     the file's delivery day as run date; ids that the history already knows
-    a later state of are left alone.  One history version is committed one history version per
+    a later state of are left alone.  One history version is committed per
     batch id (a replay rewrites the same version)."""
     manifest = (
         accepted_files(files)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import cleaning as C
 from ..operators.headers import header_checks
 from ..sources import tables
-from .landing import manifest_stream, run_to_end
+from .landing import LINE_SCHEMA, manifest_stream, run_to_end
 
 
 def file_report(arrived: DataFrame, lines: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def stream_file_monitor(
 ) -> DataFrame:
     """Report each delivery as its manifest record arrives.
 
-    Lines are read only for the batch's files (partition pruning on the
-    landing folder's ``file_id`` directories).  Each batch writes its report
+    Only the ``file_id`` folders of the batch's files are listed and read, so
+    a batch costs the same however many files have landed.  Each batch writes its report
     rows and its alerts to ``batch=<id>`` partitions, which a replay
     overwrites."""
 
@@ -50,10 +50,11 @@ def stream_file_monitor(
         ids = [r[0] for r in batch.select("file_id").collect()]
         if not ids:
             return
-        if tables.path_exists(spark, lines_dir):
-            lines = tables.read_table(spark, lines_dir).where(F.col("file_id").isin(ids))
+        landed = [x for x in (f"{lines_dir}/file_id={i}" for i in ids) if tables.path_exists(spark, x)]
+        if landed:
+            lines = spark.read.schema(LINE_SCHEMA).option("basePath", lines_dir).parquet(*landed)
         else:
-            lines = spark.createDataFrame([], "file_id bigint, transaction_id bigint")
+            lines = spark.createDataFrame([], LINE_SCHEMA)
         report = file_report(batch, lines).cache()
         report.write.mode("overwrite").parquet(f"{out_root}/report/batch={batch_id}")
         alerts = report.where((F.col("header_status") == "rejected") | (F.col("control_status") == "mismatch"))

@@ -33,7 +33,7 @@ def kept_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .where(F.col("batch_kind") == "incremental")
         .select("file_id", C.utc_date("delivered_at").alias("_delivered"))
     )
-    typed = lines.join(F.broadcast(manifest), "file_id").withColumns(typed_columns(lines))
+    typed = lines.join(manifest, "file_id").withColumns(typed_columns(lines))
     typed = typed.fillna(0, subset=["quantity", "price_per_unit", "total_amount"]).where(passes_filters())
     return typed.where(F.col("date").isNotNull() & (F.col("date") <= F.col("_delivered"))).select(
         F.col("date").alias("sale_date"), "total_amount"
