@@ -264,10 +264,10 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     sets = spark.read.parquet(f"{folder}/sets")
     own = ["set_a", "set_b", "n_shingles"]
     same = sets.where("n_shingles > 0").groupBy(*own).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
-    nodes = sets.join(same.select(F.col("node").alias("id"), *own), ["id", *own], "left_semi")
-    prefix_keys(nodes, percent).write.parquet(f"{folder}/keys")
+    sets.join(same.select(F.col("node").alias("id"), *own), ["id", *own], "left_semi").select("id", "n_shingles", "prefix").write.parquet(f"{folder}/nodes")
+    prefix_keys(spark.read.parquet(f"{folder}/nodes"), percent).write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys").repartition("token")
-    meets = keys.groupBy("token").agg(F.count(F.lit(1)).alias("meet")).where("meet > 1")
+    meets = keys.groupBy("token").agg(F.count("id").alias("meet")).where("meet > 1")  # reads the columns of the join below, so both share a shuffle
     met = keys.join(meets, "token").join(sets.select("id", "n_shingles", "sketch"), "id")
     candidates = connected_components(candidate_links(met, percent))
     members = candidates.union(candidates.select("component", "component").distinct())
