@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import input_table, work_dir
+from ..sources.tables import input_table, stored, work_dir
 from .components import connected_components
 from .words import hash_words, left_join_by_id, mix, text_bytes, text_slices, windows
 
@@ -272,7 +272,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     candidates = connected_components(candidate_links(met, percent))
     members = candidates.union(candidates.select("component", "component").distinct())
     sized = members.join(members.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component").join(same.select(F.col("node").alias("id"), "copies"), "id")
-    verified_links(in_blocks(texts.join(sized, "id"), "component", "members"), shingle_words, percent).write.parquet(f"{folder}/links")
+    # Stored, its size is known before the join, so that texts stay in place where it is small.
+    verified_links(in_blocks(texts.join(stored(sized, "similar"), "id"), "component", "members"), shingle_words, percent).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     found = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
@@ -287,7 +288,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def keep_one_of_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``documents`` without those that have a component_id other than their own."""
     gone = similar_documents(documents, shingle_words, percent).where(~F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct().withColumn("_gone", F.lit(True))
-    return left_join_by_id(documents, gone).where(F.col("_gone").isNull()).drop("_gone")
+    return left_join_by_id(documents, stored(gone, "similar")).where(F.col("_gone").isNull()).drop("_gone")
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
