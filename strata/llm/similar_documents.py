@@ -127,7 +127,10 @@ def common_tokens(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def prefix_keys(nodes: DataFrame, percent: int) -> DataFrame:
     """The tokens at which each node looks for partners: of its longest
-    prefix, as many as a plain prefix has, the rarest first."""
+    prefix, as many as a plain prefix has, the rarest first.
+
+    All sets are put in one order, by frequency and then by unsigned hash (in
+    which prefixes come), since similar sets could miss each other otherwise."""
     context = nodes.sparkSession.sparkContext
     known = context.broadcast(common_tokens(nodes))
 
@@ -140,8 +143,7 @@ def prefix_keys(nodes: DataFrame, percent: int) -> DataFrame:
                 at = np.searchsorted(common, tokens)
                 at[at == len(common)] = 0
                 cost = np.where(common[at] == tokens, counts[at], 0) if len(common) else np.zeros(len(tokens))
-                order = np.lexsort((tokens, cost)) if cost.any() else slice(None)
-                keys.append(tokens[order][:prefix_length(n, percent)] if n else tokens)
+                keys.append(tokens[np.argsort(cost, kind="stable")][:prefix_length(n, percent)] if n else tokens)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(ids, [len(x) for x in keys]))], ["token", "id"])
 
     return nodes.select("id", "n_shingles", "prefix").mapInArrow(choose, "token long, id long")

@@ -63,6 +63,14 @@ def test_similar_documents_are_linked(documents, size, percent):
         assert tuple(got[i]) == (i, len(sets[i]), min(reach), len(linked[i]))
 
 
+def test_short_near_copies_meet_where_one_holds_common_words(spark):
+    """Texts made up for the test: only the second of each pair ends in words that many hold."""
+    first = [" ".join(f"w{i}x{k}" for k in range(57)) for i in range(20)]
+    rows = [(2 * i + k, x + end) for i, x in enumerate(first) for k, end in enumerate(["", " of the day"])]
+    got = by_id(similar_documents.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90))
+    assert {i: (r["component_id"], r["n_links"]) for i, r in got.items()} == {i: (i - i % 2, 1) for i, _ in rows}
+
+
 @pytest.mark.parametrize("window", [4, 35])
 def test_repeated_passages_go(documents, window):
     words = {i: WORDS.findall(x) for i, x in texts(documents).items()}
