@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import input_table
-from .words import covered, hash_words, left_join_by_id, mix, text_bytes, text_slices, whole_windows, windows
+from .words import covered, hash_words, mix, text_bytes, text_slices, whole_windows, windows
 
 SPACE, SYMBOLS = b" \t\n\r\v\f", b"#*$%&|<>"
 REPEAT_WORDS, MIN_WORDS, MAX_REPEATED_PERCENT = 8, 20, 30
@@ -127,10 +127,16 @@ def quality_report(documents: DataFrame, rules: Iterable[Rule] = RULES) -> DataF
 def keep_good(documents: DataFrame, rules: Iterable[Rule] = RULES) -> DataFrame:
     """The documents that pass, with all their columns.
 
-    Rows that share a doc_id stay only if all of them pass.
+    Each row is judged by its own text, whatever its doc_id.
     """
-    bad = quality_report(documents, rules).where(~F.col("kept")).select("doc_id").distinct().withColumn("_bad", F.lit(True))
-    return left_join_by_id(documents, bad).where(F.col("_bad").isNull()).drop("_bad")
+    ordered = cascade(sample_texts(documents), tuple(rules))
+
+    def passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = [x.split()[0] for x in BASE.split(", ")].index("kept")
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array([x[kept] for x in judge(text_bytes(batch), ordered)], pa.bool_()))
+
+    return documents.mapInArrow(passing, documents.schema)
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

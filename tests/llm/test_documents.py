@@ -111,6 +111,12 @@ def test_quality_counts_and_verdicts(documents, spark):
     assert [r["doc_id"] for r in quality.keep_good(rows).collect()] == [1]
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    good = "This is a plain text of many words which says something new in each of its clauses and then comes to a calm end."
+    rows = [(None, good), (None, "short"), (7, good.upper()), (7, good), (8, None)]
+    assert [tuple(r) for r in quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [(None, good), (7, good)]
+
+
 def test_cascade_puts_rejections_per_second_first():
     never = quality.Rule("never", lambda text, words: False)
     always = quality.Rule("always", lambda text, words: True)
