@@ -11,6 +11,9 @@ places where it could occur again:
    searches them in the index, which tells the windows that occur again.
 4. What was found goes back to each document that holds the segment.
 
+A common phrase can be the seed of more different segments than one shard
+should hold.  Windows around such a seed are counted one by one, by their hash.
+
 Data and work grow in proportion to the text; copies are never paired.
 """
 
@@ -25,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..sources.tables import input_table, work_dir
+from ..sources.tables import input_table, stored, work_dir
 from .fm_index import WordIndex
-from .words import covered, hash_words, left_join_by_id, mix, text_bytes, text_slices, whole_windows, windows
+from .words import ODD, covered, hash_words, left_join_by_id, mix, text_bytes, text_slices, whole_windows, windows
 
 WINDOW_WORDS = 35
 SEED_WORDS = 5
@@ -35,6 +38,8 @@ SEED_WORDS = 5
 SEGMENT_WINDOWS = 63
 #: Segments that one shard indexes, about.
 SHARD_SEGMENTS = 40_000
+#: Share of these, as a divisor, that different segments of one seed may be.
+SEED_SHARE = 8
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 SEGMENTS = "doc_id long, start int, windows int, seed long, digest long"
@@ -127,6 +132,30 @@ def search_shards(found: DataFrame, shards: int, window: int) -> DataFrame:
     return found.withColumn("shard", F.pmod(F.xxhash64("seed"), F.lit(shards))).groupBy("shard").applyInArrow(search, "seed long, digest long, hits long").where("hits != 0")
 
 
+def crowded_seeds(every: DataFrame, places: DataFrame, most: int) -> DataFrame:
+    """Seeds of more than ``most`` different segments; ``places`` counts all segments of each."""
+    frequent = every.join(F.broadcast(places.where(F.col("count") > most)), "seed", "left_semi")  # broadcast, they are few; a join by seed would fill one task
+    return frequent.select("seed", "digest").distinct().groupBy("seed").count().where(F.col("count") > most).select("seed")
+
+
+def windows_around(documents: DataFrame, seeds: np.ndarray, window: int) -> DataFrame:
+    """Place and 128-bit hash (a, b) of each window that has one of ``seeds``."""
+    known = documents.sparkSession.sparkContext.broadcast(seeds)
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, starts = hash_words(text_bytes(batch), lower=False)
+            begin, count, seed, _ = cut_segments(words, starts, window)
+            own = np.isin(seed.view(np.int64), known.value)
+            begin, count = begin[own], count[own]
+            at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+            doc = np.searchsorted(starts, at, side="right") - 1
+            a, b = (windows(words, window, factor)[at].view(np.int64) for factor in (ODD, 0xD6E8FEB86659FD93))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(doc)), pa.array((at - starts[doc]).astype(np.int32)), pa.array(a), pa.array(b)], ["doc_id", "start", "a", "b"])
+
+    return documents.mapInArrow(find, "doc_id long, start int, a long, b long")
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """doc_id and ``_repeated``: places (word, bits of the windows from it on)
     where windows start that occur more than once in ``documents``."""
@@ -134,15 +163,22 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     folder = work_dir(spark, "segments")
     segments(documents.select("doc_id", "text"), window).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
-    twice = every.groupBy("seed").count().where("count > 1").select("seed")
-    every.join(twice, "seed", "left_semi").write.parquet(f"{folder}/candidates")
+    places = stored(every.groupBy("seed").count().where("count > 1"), "segments")
+    crowded = stored(crowded_seeds(every, places, max(1, SHARD_SEGMENTS // SEED_SHARE)), "segments")
+    every.join(places.join(crowded, "seed", "left_anti"), "seed", "left_semi").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     distinct = candidates.groupBy("seed", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("one"), F.count(F.lit(1)).alias("copies"))
     shards = max(1, -(-candidates.count() // SHARD_SEGMENTS))
     chosen = distinct.groupBy("one.doc_id").agg(F.collect_list(F.struct("one.start", "one.windows", "seed", "digest", "copies")).alias("_chosen"))
     words = segment_words(left_join_by_id(documents, chosen).where("_chosen is not null"), window)
     hits = search_shards(words, shards, window)
-    return candidates.join(hits, ["seed", "digest"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "hits")).alias("_repeated"))
+    found = candidates.join(hits, ["seed", "digest"]).select("doc_id", "start", "hits")
+    seeds = crowded.toArrow()["seed"].to_numpy()
+    if len(seeds):
+        single = stored(windows_around(documents.select("doc_id", "text"), seeds, window), "segments")
+        again = single.groupBy("a", "b").count().where("count > 1")
+        found = found.unionByName(single.join(again, ["a", "b"], "left_semi").select("doc_id", "start", F.lit(1).cast("long").alias("hits")))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "hits")).alias("_repeated"))
 
 
 def without_repeats(texts: DataFrame, window: int) -> DataFrame:

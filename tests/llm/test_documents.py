@@ -82,6 +82,26 @@ def test_repeated_passages_go(documents, window):
         assert (got[i]["n_words"], got[i]["n_removed"]) == (len(w), len(gone))
 
 
+def test_a_common_phrase_does_not_fill_one_shard(spark, monkeypatch):
+    """Texts made up for the test: one phrase between words that differ, some of which recur."""
+    most, search = [], substring_dedup.search_shards
+
+    def watched(found, shards, window):
+        most.extend(r["count"] for r in found.groupBy("seed").count().collect())
+        return search(found, shards, window)
+
+    monkeypatch.setattr(substring_dedup, "SHARD_SEGMENTS", 80)
+    monkeypatch.setattr(substring_dedup, "search_shards", watched)
+    rows = [(i, f"a{i} b{i % 45} the rest of the day c{i % 50} d{i}") for i in range(90)] + [(90, "x y z u v w q"), (91, "x y z u v w r")]
+    got, window = by_id(substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 6)), 6
+    seen = Counter(tuple(w[k:k + window]) for _, x in rows for w in [x.split()] for k in range(len(w) - window + 1))
+    for i, text in rows:
+        w = text.split()
+        gone = {j for k in range(len(w) - window + 1) if seen[tuple(w[k:k + window])] > 1 for j in range(k, k + window)}
+        assert got[i]["text"].split() == [x for k, x in enumerate(w) if k not in gone]
+    assert max(most) <= 10
+
+
 def test_index_counts_windows_as_brute_force_does():
     draw = np.random.default_rng(3)
     for _ in range(40):
