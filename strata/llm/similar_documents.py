@@ -3,8 +3,9 @@
 Two sets of a Jaccard similarity of at least t share a token among the first
 (1 - t) n + 1 of each, in any one order of all tokens (here by hash).  Tokens
 that many documents hold make many candidates, so a document may skip up to
-``EXTRA`` of them: its prefix grows by one token for each, and partners must
-then share one token more.  Of such a prefix only the rarest tokens are keys.
+``EXTRA`` of them: all prefixes grow by that many tokens, so partners share as
+many more, and only the rarest tokens of a prefix are keys.  One shared key is
+enough to be compared, and partners always have one.
 
 1. Documents of equal sets are one node.
 2. Nodes that meet at a key are compared by a small sketch that can't miss a
