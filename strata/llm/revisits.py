@@ -83,7 +83,7 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     "missing" without an earlier full response (status 200).  Resolved rows have
     the source's payload, and its headers with those that the 304 may update.
     ETags compare weakly.  Records without an id, URL or date match nothing.
-    Repeated record ids count once.
+    Repeated record ids count once; each revisit without an id has its own row.
     """
     spark, folder = records.sparkSession, work_dir(records.sparkSession, "captures")
     parse_records(records).withColumn("key", canonical_url(F.col("url"))).withColumn("at", F.unix_micros("captured_at")) \
@@ -91,7 +91,8 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
         .where(F.col("is_full") | ((F.col("record_type") == "revisit") & (F.col("status") == 304))) \
         .write.parquet(folder)
     parsed = spark.read.parquet(folder)
-    revisits = parsed.where("not is_full").drop("payload", "is_full", "at", "key").dropDuplicates(["record_id"])
+    revisits = parsed.where("not is_full").drop("payload", "is_full", "at", "key")
+    revisits = revisits.where("record_id is not null").dropDuplicates(["record_id"]).unionByName(revisits.where("record_id is null"))
     sources = parsed.where("is_full").select(F.col("record_id").alias("source_id"), F.col("headers").alias("stored"), "payload").dropDuplicates(["source_id"])
     joined = revisits.join(earlier_responses(parsed, bucket_seconds), "record_id", "left").join(sources, "source_id", "left")
 

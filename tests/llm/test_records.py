@@ -29,6 +29,12 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert resolve_revisits(spark.createDataFrame([], "record string")).count() == 0
 
 
+def test_each_revisit_without_an_id_has_a_row(spark):
+    rows = [(record("revisit", "", f"http://ex.org/{i}", "03T10:00:00", 304, "Age: 2")[0].replace("WARC-Record-ID: \r\n", ""),) for i in range(3)]
+    got = resolve_revisits(spark.createDataFrame(rows, "record string")).collect()
+    assert sorted((r["url"], r["outcome"]) for r in got) == [(f"http://ex.org/{i}", "missing") for i in range(3)]
+
+
 SCHEMAS = {"add": {"properties": {"x": {"type": "integer"}, "y": {"type": "number"}}, "required": ["x"], "additionalProperties": False}}
 
 
