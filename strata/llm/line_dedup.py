@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import input_table
-from .words import left_join_by_id, lines_of
+from .words import left_join_by_id, lines_of, row_id
 
 WINDOW_LINES = 3
 
 
 def repeated_lines(documents: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """Line numbers (from 0) that later copies of a window cover, by document.
+    """Line numbers (from 0) that later copies of a window cover, by :func:`row_id`.
 
     A window is ``window`` consecutive lines that hold a word; blank lines
     between them belong to it.  Windows are equal when their lines are, blank
@@ -22,22 +22,22 @@ def repeated_lines(documents: DataFrame, window: int = WINDOW_LINES) -> DataFram
     lines = lines_of(F.col("text"))
     filled = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("at"), line.alias("line"))), lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))
     found = (
-        documents.select("doc_id", filled.alias("filled"))
+        documents.select(row_id().alias("row_id"), filled.alias("filled"))
         .where(F.size("filled") >= window)
-        .select("doc_id", F.explode(F.transform(
+        .select("row_id", F.explode(F.transform(
             F.sequence(F.lit(1), F.size("filled") - (window - 1)),
             lambda i: F.struct(
                 F.element_at("filled", i)["at"].alias("start"),
                 F.element_at("filled", i + (window - 1))["at"].alias("end"),
                 F.unhex(F.md5(F.array_join(F.slice("filled", i, window)["line"], "\n").cast("binary"))).alias("key"),
             ))).alias("w"))
-        .select("doc_id", "w.*")
+        .select("row_id", "w.*")
     )
-    first = found.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
+    first = found.groupBy("key").agg(F.min(F.struct("row_id", "start")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
     return (
         found.join(first, "key")
-        .where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
-        .groupBy("doc_id")
+        .where(~F.struct("row_id", "start").eqNullSafe(F.col("first")))
+        .groupBy("row_id")
         .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", "end")))).alias("_covered"))
     )
 
@@ -48,20 +48,20 @@ def dedupe_lines(documents: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
 
     Other columns are left alone (one named like a new column gives way).  A
     NULL or unchanged text stays as it is; a document with fewer filled lines
-    than ``window`` is never changed.  Rows without a doc_id count as one
-    document, as do rows that share one.
+    than ``window`` is never changed.  Rows of equal doc_id and text count as one
+    document; other rows that share a doc_id, or have none, each stand alone.
     """
     every = F.size(lines_of(F.col("text")))
     rest = F.array_except(F.sequence(F.lit(0), every - 1), F.col("_covered"))
     lines = lines_of(F.col("text"))
     changed = F.col("_covered").isNotNull() & F.col("text").isNotNull()
     old = [c for c in documents.columns if c not in ("n_lines", "n_removed_lines")]
-    out = left_join_by_id(documents.select(old), repeated_lines(documents, window))
+    out = left_join_by_id(documents.select(*old, row_id().alias("_row_id")), repeated_lines(documents, window).withColumnRenamed("row_id", "_row_id"), "_row_id")
     return (
         out.withColumn("n_lines", every)
         .withColumn("n_removed_lines", F.when(changed, every - F.size(rest)).otherwise(0))
         .withColumn("text", F.when(changed, F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "\n")).otherwise(F.col("text")))
-        .drop("_covered")
+        .drop("_covered", "_row_id")
     )
 
 

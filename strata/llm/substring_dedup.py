@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..sources.tables import input_table, stored, work_dir
 from .fm_index import WordIndex
-from .words import ODD, covered, hash_words, left_join_by_id, mix, text_bytes, text_slices, whole_windows, windows
+from .words import ODD, covered, hash_words, left_join_by_id, mix, row_id, text_bytes, text_slices, whole_windows, windows
 
 WINDOW_WORDS = 35
 SEED_WORDS = 5
@@ -42,7 +42,8 @@ SHARD_SEGMENTS = 40_000
 SEED_SHARE = 8
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
-SEGMENTS = "doc_id long, start int, windows int, seed long, digest long"
+ROW_ID = "row_id struct<doc_id: long, mark: long>"
+SEGMENTS = f"{ROW_ID}, start int, windows int, seed long, digest long"
 
 
 def least_at(values: np.ndarray, size: int) -> np.ndarray:
@@ -91,8 +92,8 @@ def segments(documents: DataFrame, window: int) -> DataFrame:
             begin, count, seed, digest = cut_segments(words, starts, window)
             doc = np.searchsorted(starts, begin, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(doc)), pa.array((begin - starts[doc]).astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(seed.view(np.int64)), pa.array(digest.view(np.int64))],
-                ["doc_id", "start", "windows", "seed", "digest"])
+                [batch["row_id"].take(pa.array(doc)), pa.array((begin - starts[doc]).astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(seed.view(np.int64)), pa.array(digest.view(np.int64))],
+                ["row_id", "start", "windows", "seed", "digest"])
 
     return documents.mapInArrow(cut, SEGMENTS)
 
@@ -151,34 +152,35 @@ def windows_around(documents: DataFrame, seeds: np.ndarray, window: int) -> Data
             at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
             doc = np.searchsorted(starts, at, side="right") - 1
             a, b = (windows(words, window, factor)[at].view(np.int64) for factor in (ODD, 0xD6E8FEB86659FD93))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(doc)), pa.array((at - starts[doc]).astype(np.int32)), pa.array(a), pa.array(b)], ["doc_id", "start", "a", "b"])
+            yield pa.RecordBatch.from_arrays([batch["row_id"].take(pa.array(doc)), pa.array((at - starts[doc]).astype(np.int32)), pa.array(a), pa.array(b)], ["row_id", "start", "a", "b"])
 
-    return documents.mapInArrow(find, "doc_id long, start int, a long, b long")
+    return documents.mapInArrow(find, f"{ROW_ID}, start int, a long, b long")
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """doc_id and ``_repeated``: places (word, bits of the windows from it on)
+    """row_id and ``_repeated``: places (word, bits of the windows from it on)
     where windows start that occur more than once in ``documents``."""
     spark = documents.sparkSession
     folder = work_dir(spark, "segments")
-    segments(documents.select("doc_id", "text"), window).write.parquet(f"{folder}/all")
+    texts = documents.select(row_id().alias("row_id"), "text")
+    segments(texts, window).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
     places = stored(every.groupBy("seed").count().where("count > 1"), "segments")
     crowded = stored(crowded_seeds(every, places, max(1, SHARD_SEGMENTS // SEED_SHARE)), "segments")
     every.join(places.join(crowded, "seed", "left_anti"), "seed", "left_semi").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
-    distinct = candidates.groupBy("seed", "digest").agg(F.min(F.struct("doc_id", "start", "windows")).alias("one"), F.count(F.lit(1)).alias("copies"))
+    distinct = candidates.groupBy("seed", "digest").agg(F.min(F.struct("row_id", "start", "windows")).alias("one"), F.count(F.lit(1)).alias("copies"))
     shards = max(1, -(-candidates.count() // SHARD_SEGMENTS))
-    chosen = distinct.groupBy("one.doc_id").agg(F.collect_list(F.struct("one.start", "one.windows", "seed", "digest", "copies")).alias("_chosen"))
-    words = segment_words(left_join_by_id(documents, chosen).where("_chosen is not null"), window)
+    chosen = distinct.groupBy("one.row_id").agg(F.collect_list(F.struct("one.start", "one.windows", "seed", "digest", "copies")).alias("_chosen"))
+    words = segment_words(left_join_by_id(texts, chosen, "row_id").where("_chosen is not null"), window)
     hits = search_shards(words, shards, window)
-    found = candidates.join(hits, ["seed", "digest"]).select("doc_id", "start", "hits")
+    found = candidates.join(hits, ["seed", "digest"]).select("row_id", "start", "hits")
     seeds = crowded.toArrow()["seed"].to_numpy()
     if len(seeds):
-        single = stored(windows_around(documents.select("doc_id", "text"), seeds, window), "segments")
+        single = stored(windows_around(texts, seeds, window), "segments")
         again = single.groupBy("a", "b").count().where("count > 1")
-        found = found.unionByName(single.join(again, ["a", "b"], "left_semi").select("doc_id", "start", F.lit(1).cast("long").alias("hits")))
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "hits")).alias("_repeated"))
+        found = found.unionByName(single.join(again, ["a", "b"], "left_semi").select("row_id", "start", F.lit(1).cast("long").alias("hits")))
+    return found.groupBy("row_id").agg(F.collect_list(F.struct("start", "hits")).alias("_repeated"))
 
 
 def without_repeats(texts: DataFrame, window: int) -> DataFrame:
@@ -223,11 +225,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
     All copies go, the first too.  Words compare as they are.  White space around
     what stays is left alone.  Texts of fewer words, empty and NULL texts come
-    back as they are, without a word removed.  Rows that share a doc_id should
-    be equal: what is found in one is taken out of each.
+    back as they are, without a word removed.  Rows may share a doc_id or have none.
     """
     texts = documents.drop("n_words", "n_removed").withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
-    return without_repeats(left_join_by_id(texts, repeated_windows(texts, window)), window)
+    repeated = repeated_windows(texts, window).withColumnRenamed("row_id", "_row_id")
+    return without_repeats(left_join_by_id(texts.withColumn("_row_id", row_id()), repeated, "_row_id").drop("_row_id"), window)
 
 
 def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

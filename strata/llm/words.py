@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -113,5 +113,10 @@ def left_join_by_id(documents: DataFrame, facts: DataFrame, key: str = "doc_id")
     return documents.join(facts, documents[key].eqNullSafe(facts["_same_id"]), "left").drop("_same_id")
 
 
+def row_id() -> Column:
+    """The doc_id of a row and a hash of its text, which tells rows apart that share an id or have none."""
+    return F.struct("doc_id", F.xxhash64("text").alias("mark"))
+
+
 def lines_of(text) -> F.Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)

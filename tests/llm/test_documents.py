@@ -46,6 +46,16 @@ def test_later_copies_of_three_lines_go(documents):
         assert got[i]["n_removed_lines"] == len(gone) and got[i]["id"] == "extra"
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    """Texts made up for the test: one passage recurs; the others stand once, some under the same id or none."""
+    passage = "\n".join(f"line {k} of a passage" for k in range(3))
+    once = ["\n".join(f"text {i} says {k} alone" for k in range(4)) for i in range(2)]
+    rows = [(1, passage), (None, once[0]), (5, once[1]), (5, passage + "\nend"), (None, passage + "\ntail")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["text"] for r in line_dedup.dedupe_lines(table).collect()} == {"", *once, "end", passage + "\ntail"}
+    assert {r["text"] for r in substring_dedup.remove_repeats(table, 15).collect()} == {"", *once, "end", "tail"}
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (1, 60)])
 def test_similar_documents_are_linked(documents, size, percent):
     sets = {}
