@@ -30,17 +30,20 @@ LOOKUPS = 1 << 19
 RUNS = "n_runs long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
 
 
-def grid_places(words: np.ndarray, starts: np.ndarray, repeats: int) -> tuple[np.ndarray, np.ndarray]:
-    """Grid places and periods at which a run could be; ``repeats`` is 3 at least."""
+def grid_places(words: np.ndarray, starts: np.ndarray, repeats: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Grid places and periods at which a run could be; ``repeats`` is 3 at least.
+
+    Where a run has its first grid place, this many words at least agree with those
+    a period on: the ones that agree in all, less the grid's step, plus one.  Up to 8
+    of them are compared, as one."""
     at, periods = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     longest = int(np.diff(starts).max(initial=0))
-    width, keys = 0, words
+    keys = {width: windows(words, width) for width in (1, 2, 4, 8)}
     for period in range(1, longest // repeats + 1):
-        if width < 8 and period >= 2 * width:  # the first 1, 2, 4 or 8 words are compared as one
-            width = max(1, 2 * width)
-            keys = windows(words, width)
         step = (repeats - 2) * period
-        left, right = keys[::step], keys[period::step]
+        agree = max(least, repeats * period) - period - step + 1
+        own = keys[1 << min(agree.bit_length() - 1, 3)]
+        left, right = own[::step], own[period::step]
         found = np.flatnonzero(left[:len(right)] == right)
         if len(found):
             at.append(found * step)
@@ -71,7 +74,7 @@ def whole_runs(words: np.ndarray, starts: np.ndarray, at: np.ndarray, periods: n
 def find_runs(texts: list[bytes], repeats: int = REPEATS, least: int = RUN_WORDS) -> list[np.ndarray]:
     """Per text its runs: word number, length and period, by start and then period."""
     words, starts = hash_words(texts, lower=False)
-    at, periods = grid_places(words, starts, repeats)
+    at, periods = grid_places(words, starts, repeats, least)
     owner = np.searchsorted(starts, at, side="right") - 1
     out, none = [np.zeros((3, 0), np.int64)] * len(texts), 0
     chosen = np.unique(owner)
