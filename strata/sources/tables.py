@@ -3,6 +3,10 @@
 This is the only module that touches storage.  A table counts as present
 once its ``_SUCCESS`` marker exists, checked through the Hadoop FileSystem
 of the path, so the same code works on local disk, HDFS or an object store.
+
+A table that the library writes lies in versions, ``<path>/_versions/<number>-<id>``,
+each a plain Parquet directory.  The newest complete one is the table.  Nothing
+is moved or changed in place, so readers see the old or the new version in full.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+VERSIONS = "_versions"
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,12 +38,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete versions of the table at ``path``, oldest first."""
+    fs, p = _jvm_path(spark, f"{path.rstrip('/')}/{VERSIONS}")
+    found = fs.globStatus(p.suffix("/*/_SUCCESS")) or []
+    return sorted(x.getPath().getParent().getName() for x in found)
+
+
+def table_path(spark: SparkSession, path: str) -> str:
+    """The plain Parquet directory that holds the current rows of a table, for
+    readers outside this library."""
+    path = path.rstrip("/")
+    found = versions(spark, path)
+    return f"{path}/{VERSIONS}/{found[-1]}" if found else path
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed table is stored at ``path``.
 
     An empty or half-written directory does not count.
     """
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return path_exists(spark, f"{table_path(spark, path)}/_SUCCESS")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -77,8 +97,7 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
     ``mergeSchema`` lets a table that gained columns by appends read with the
     widest schema; older files read NULL in the new columns.
     """
-    recover_table(spark, path)
-    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(table_path(spark, path))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -92,7 +111,7 @@ def write_if_absent(df: DataFrame, path: str) -> bool:
     """Create the table on the first run only; returns True if it wrote."""
     if table_exists(df.sparkSession, path):
         return False
-    df.write.mode("overwrite").parquet(path)
+    replace_table(df, path)
     return True
 
 
@@ -104,54 +123,49 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Tables that this process has written; only their old versions are deleted.
-_written: set[str] = set()
+#: Versions that this process has written, by path; only these are ever deleted.
+_written: dict[str, list[str]] = {}
 
 
-def recover_table(spark: SparkSession, path: str) -> None:
-    """Finish a replacement that stopped between its two renames, by putting
-    the old table back."""
-    fs, p = _jvm_path(spark, path)
-    if fs.exists(p):
-        return
-    aside = fs.globStatus(p.suffix(".old-*"))
-    if aside:
-        fs.rename(max(aside, key=lambda x: x.getModificationTime()).getPath(), p)
+class TableChanged(RuntimeError):
+    """Another writer replaced the table meanwhile."""
 
 
 def replace_table(df: DataFrame, path: str, notes: dict[str, DataFrame] | None = None) -> None:
     """Replace rows and schema of the table at ``path``.
 
-    The new table is written beside the old one and takes its place by a rename
-    once it is whole, so a failed write leaves the old table as it was, also
-    when ``df`` reads it.  ``notes`` are small tables stored with the rows, in the
-    same step (see :func:`read_note`).
+    The rows become a new version, which is the table from the moment it is whole.  A
+    write that fails or stops leaves the old version in place, also when ``df`` reads it.
+    ``notes`` are small tables stored with the rows, in the same step (see :func:`read_note`).
 
-    The old version stays beside as ``<path>.old-...`` unless this process wrote
-    it; remove it when no reader needs it any more.
+    A write is taken back and raises :class:`TableChanged` if another one ended since
+    it began.  The version before the new one stays for readers that still use it; still
+    older ones are deleted if this process wrote them.
     """
     spark, path = df.sparkSession, path.rstrip("/")
-    recover_table(spark, path)
-    mark = uuid.uuid4().hex[:12]
-    new, old = f"{path}.new-{mark}", f"{path}.old-{mark}"
-    df.write.parquet(new)
-    for name, note in (notes or {}).items():
-        note.write.parquet(f"{new}/_notes/{name}")
-    fs, at = _jvm_path(spark, path)
-    before = fs.exists(at)
-    if before and not fs.rename(at, _jvm_path(spark, old)[1]):
-        raise OSError(f"{path} could not be moved aside")
-    if not fs.rename(_jvm_path(spark, new)[1], at):
-        raise OSError(f"{new} could not be moved to {path}")
-    if before and path in _written:
-        fs.delete(_jvm_path(spark, old)[1], True)
-    _written.add(path)
-    spark.catalog.refreshByPath(path)
+    before = versions(spark, path)
+    name = f"{int(before[-1].split('-')[0]) + 1 if before else 1:09d}-{uuid.uuid4().hex[:12]}"
+    new = f"{path}/{VERSIONS}/{name}"
+    for title, note in (notes or {}).items():
+        note.write.parquet(f"{new}/_notes/{title}")
+    df.write.mode("append").parquet(new)  # its _SUCCESS marker comes last
+    if set(versions(spark, path)) - {*before, name}:
+        _delete(spark, new)
+        raise TableChanged(f"{path} was replaced by another writer")
+    own = _written.setdefault(path, [])
+    own.append(name)
+    while own[0] not in (name, before[-1] if before else name):
+        _delete(spark, f"{path}/{VERSIONS}/{own.pop(0)}")
+
+
+def _delete(spark: SparkSession, version: str) -> None:
+    fs, p = _jvm_path(spark, version)
+    fs.delete(p, True)
 
 
 def read_note(spark: SparkSession, path: str, name: str) -> DataFrame | None:
     """A note stored with the current version of a table, if it has one."""
-    note = f"{path.rstrip('/')}/_notes/{name}"
+    note = f"{table_path(spark, path)}/_notes/{name}"
     return spark.read.parquet(note) if table_exists(spark, note) else None
 
 
@@ -166,7 +180,7 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     """
     spark = df.sparkSession
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).schema
+        stored = read_table(spark, path).schema
         if _schema_fields(stored) != _schema_fields(df.schema):
             raise ValueError(
                 f"schema of write does not match stored table {path}: "
@@ -190,7 +204,9 @@ def append_table(df: DataFrame, path: str) -> None:
                     f"column {f.name} is {f.dataType.simpleString()}, "
                     f"stored as {stored[f.name].simpleString()}"
                 )
-    df.write.mode("append").parquet(path)
+        df.write.mode("append").parquet(table_path(spark, path))
+    else:
+        replace_table(df, path)
 
 
 def sql_over_tables(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
@@ -201,6 +217,7 @@ def sql_over_tables(spark: SparkSession, tables: dict[str, DataFrame], query: st
 
 
 __all__ = [
+    "TableChanged",
     "append_table",
     "cut_lineage",
     "ensure_checkpoint_dir",
@@ -209,12 +226,12 @@ __all__ = [
     "path_exists",
     "read_note",
     "read_table",
-    "recover_table",
     "replace_table",
     "shared_root",
     "sql_over_tables",
     "stored",
     "table_exists",
+    "table_path",
     "work_dir",
     "write_if_absent",
 ]

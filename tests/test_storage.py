@@ -65,8 +65,48 @@ def test_failed_replacement_leaves_the_old_table(spark, root):
     assert [tuple(r) for r in tables.read_table(spark, path).collect()] == [(1, "a")]
 
 
-def test_stop_between_renames_is_recovered(spark, root):
-    path = os.path.join(root, "t")
+class Meanwhile:
+    """Stands for a DataFrame whose write takes long: ``act`` is done while it runs."""
+
+    def __init__(self, df, act):
+        self.sparkSession, self.df, self.act = df.sparkSession, df, act
+
+    @property
+    def write(self):
+        self.act()
+        return self.df.write
+
+
+def test_a_reader_sees_the_old_or_the_new_table(spark, root):
+    path, seen = os.path.join(root, "t"), []
+    rows = lambda: [tuple(r) for r in tables.read_table(spark, path).collect()]
     spark.createDataFrame([(1, "a")], "id long, v string").write.parquet(path)
-    os.rename(path, f"{path}.old-1")
+    early = tables.read_table(spark, path)
+    tables.replace_table(Meanwhile(spark.createDataFrame([(2, "b")], "id long, v string"), lambda: seen.extend(rows())), path)
+    assert seen == [(1, "a")] and rows() == [(2, "b")]
+    assert [tuple(r) for r in early.collect()] == [(1, "a")]
+
+
+def test_a_stopped_replacement_is_not_seen(spark, root):
+    path = os.path.join(root, "t")
+    tables.replace_table(spark.createDataFrame([(1, "a")], "id long, v string"), path)
+    half = os.path.join(path, tables.VERSIONS, "000000002-half")
+    spark.createDataFrame([(2, "b")], "id long, v string").write.parquet(half)
+    os.remove(os.path.join(half, "_SUCCESS"))
     assert [tuple(r) for r in tables.read_table(spark, path).collect()] == [(1, "a")]
+
+
+def test_a_write_that_another_overtook_is_not_lost_silently(spark, root):
+    path, frame = os.path.join(root, "t"), lambda x: spark.createDataFrame([(x,)], "id long")
+    tables.replace_table(frame(1), path)
+    with pytest.raises(tables.TableChanged):
+        tables.replace_table(Meanwhile(frame(2), lambda: tables.replace_table(frame(3), path)), path)
+    assert [tuple(r) for r in tables.read_table(spark, path).collect()] == [(3,)]
+
+
+def test_old_versions_go_but_the_last(spark, root):
+    path = os.path.join(root, "t")
+    for i in range(5):
+        tables.replace_table(spark.createDataFrame([(i,)], "id long"), path)
+    assert len(tables.versions(spark, path)) == 2
+    assert [tuple(r) for r in spark.read.parquet(tables.table_path(spark, path)).collect()] == [(4,)]
