@@ -121,17 +121,20 @@ def incremental_merge(
     they are broadcast, so the stored Bronze streams through the anti join
     unshuffled.  The new table is materialised completely before the stored
     one (at ``out_path``, by default in place) is replaced."""
-    target = tables.read_table(spark, bronze_path)
     # Computed once for both uses; the survivor order is total, so a lost
     # cached block is recomputed to the same rows.
     batch = incremental_batch(feed, files, at).persist()
     try:
-        merged = upsert(target, batch, retail.KEY, check_unique=False, broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS)
-        out = out_path or bronze_path
-        tables.replace_table(merged, out)
+        return merge_batch(spark, batch, bronze_path, out_path)
     finally:
         batch.unpersist()
-    return tables.read_table(spark, out)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, bronze_path: str, out_path: str | None = None) -> DataFrame:
+    """Upsert a materialised batch, one row for each id, into the stored table."""
+    merged = upsert(tables.read_table(spark, bronze_path), batch, retail.KEY, check_unique=False, broadcast_keys_max_rows=BROADCAST_KEYS_MAX_ROWS)
+    tables.replace_table(merged, out_path or bronze_path)
+    return tables.read_table(spark, out_path or bronze_path)
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,13 +35,13 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _jvm_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def versions(spark: SparkSession, path: str) -> list[str]:
     """Names of the complete versions of the table at ``path``, oldest first."""
-    fs, p = _jvm_path(spark, f"{path.rstrip('/')}/{VERSIONS}")
+    fs, p = hadoop_path(spark, f"{path.rstrip('/')}/{VERSIONS}")
     found = fs.globStatus(p.suffix("/*/_SUCCESS")) or []
     return sorted(x.getPath().getParent().getName() for x in found)
 
@@ -159,7 +160,7 @@ def replace_table(df: DataFrame, path: str, notes: dict[str, DataFrame] | None =
 
 
 def _delete(spark: SparkSession, version: str) -> None:
-    fs, p = _jvm_path(spark, version)
+    fs, p = hadoop_path(spark, version)
     fs.delete(p, True)
 
 
@@ -221,6 +222,7 @@ __all__ = [
     "append_table",
     "cut_lineage",
     "ensure_checkpoint_dir",
+    "hadoop_path",
     "input_table",
     "overwrite_table",
     "path_exists",

@@ -28,7 +28,7 @@ class VersionedTable:
         return f"{self.root}/{_PREFIX}{batch_id:012d}"
 
     def _versions(self) -> list[int]:
-        fs, p = tables._jvm_path(self.spark, self.root)
+        fs, p = tables.hadoop_path(self.spark, self.root)
         if not fs.exists(p):
             return []
         out = []
@@ -53,5 +53,5 @@ class VersionedTable:
         # Remove only versions this object wrote, beyond the newest ``keep``.
         while len(self._made) > self.keep:
             old = self._made.pop(0)
-            fs, p = tables._jvm_path(self.spark, self.path(old))
+            fs, p = tables.hadoop_path(self.spark, self.path(old))
             fs.delete(p, True)
