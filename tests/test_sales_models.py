@@ -59,7 +59,8 @@ def test_levels_as_all_splits_would_find_them():
                 edges = [0, *cuts, n]
                 if all(b - a >= 3 for a, b in zip(edges, edges[1:])):
                     runs = [series[a:b] for a, b in zip(edges, edges[1:])]
-                    every.append((float(f"{sum(sum((x - sum(r) / len(r)) ** 2 for x in r) + penalty for r in runs):.8e}"), len(runs), edges[:-1]))
+                    cost = sum(sum((x - sum(r) / len(r)) ** 2 for x in r) + penalty for r in runs)
+                    every.append((float(f"{cost:.8e}") if cost > 1e-18 else 0.0, len(runs), edges[:-1]))
         assert store_shifts.levels(series) == min(every)[2]
 
 
