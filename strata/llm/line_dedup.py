@@ -53,14 +53,15 @@ def dedupe_lines(documents: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """
     every = F.size(lines_of(F.col("text")))
     rest = F.array_except(F.sequence(F.lit(0), every - 1), F.col("_covered"))
-    lines = lines_of(F.col("text"))
+    # The lines are the one element of an array, so that a text is split once and not for each line.
+    kept = F.transform(F.array(lines_of(F.col("text"))), lambda lines: F.transform(rest, lambda i: F.get(lines, i)))[0]
     changed = F.col("_covered").isNotNull() & F.col("text").isNotNull()
     old = [c for c in documents.columns if c not in ("n_lines", "n_removed_lines")]
     out = left_join_by_id(documents.select(*old, row_id().alias("_row_id")), repeated_lines(documents, window).withColumnRenamed("row_id", "_row_id"), "_row_id")
     return (
         out.withColumn("n_lines", every)
         .withColumn("n_removed_lines", F.when(changed, every - F.size(rest)).otherwise(0))
-        .withColumn("text", F.when(changed, F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "\n")).otherwise(F.col("text")))
+        .withColumn("text", F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text")))
         .drop("_covered", "_row_id")
     )
 
