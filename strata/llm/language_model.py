@@ -38,12 +38,9 @@ class EndingHashes(WordHashes):
         return value
 
 
-HASHES = EndingHashes()
-
-
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all texts, each closed by END, and where each text starts."""
-    words, starts = hash_words(texts, lower=True, known=HASHES)
+    words, starts = hash_words(texts, lower=True, known=EndingHashes())
     tokens = np.insert(words.view(np.int64), starts[1:], END)
     return tokens, starts[:-1] + np.arange(len(texts))
 

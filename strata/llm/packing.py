@@ -20,8 +20,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that one task packs at once; more pieces make more tasks.
 PIECES_AT_ONCE = 50_000
-#: Parts of texts whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+#: Parts of texts whose ids a task remembers, and a Python worker from one task to the next.
+REMEMBERED, FREQUENT = 600_000, 250_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
@@ -38,7 +38,7 @@ class TextIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.again = Tokenizer.from_file(path), {}, set()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -70,8 +70,10 @@ class TextIds:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         parts = [x.replace(b"\n", b" ").split(b" ") for x in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = set().union(*parts) - self.known.keys()
+            self.forget()
+        every = set().union(*parts)
+        new = every - self.known.keys()
+        self.again |= every - new
         self.learn(new)
         ids = [b"".join(map(self.known.__getitem__, x)) for x in parts]
         for part in new:
@@ -79,6 +81,11 @@ class TextIds:
                 del self.known[part]
         return ids
 
+    def forget(self) -> None:
+        """Keep only what more than one batch held, if that isn't much."""
+        self.known = {x: self.known[x] for x in self.again & self.known.keys()} if len(self.again) <= FREQUENT else {}
+        self.again = set()
+
 
 TOKENIZERS: dict[str, TextIds] = {}
 
@@ -99,6 +106,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, length: int = SE
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
+        encode.forget()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 

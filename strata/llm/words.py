@@ -17,22 +17,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-#: Words whose hashes a Python worker remembers at once.
-REMEMBERED = 400_000
 #: Bytes of text that a task handles at once.
-TEXT_BYTES = 12 << 20
+TEXT_BYTES = 8 << 20
 ODD = 0x9E3779B97F4A7C15
 
 
 class WordHashes(dict):
+    """Hashes by word, each worked out when it is first asked for."""
+
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxh3_64_intdigest(word)
         return value
 
 
-HASHES = WordHashes()
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a bounded number of text bytes (or one row)."""
     for batch in batches:
@@ -50,14 +47,13 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [x or b"" for x in batch[column].cast(pa.binary()).to_pylist()]
 
 
-def hash_words(texts: list[bytes], lower: bool, known: WordHashes = HASHES) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: list[bytes], lower: bool, known: WordHashes | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, text after text, and where each text's words start
     (with the end of the last as an extra entry)."""
     words = [(x.translate(LOWER) if lower else x).split() for x in texts]
     starts = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(x) for x in words], out=starts[1:])
-    if len(known) > REMEMBERED:
-        known.clear()
+    known = WordHashes() if known is None else known
     return np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.uint64, int(starts[-1])), starts
 
 
