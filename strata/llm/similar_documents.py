@@ -1,16 +1,17 @@
 """Join documents whose sets of word n-grams overlap, by adaptive prefixes.
 
 Two sets of a Jaccard similarity of at least t share a token among the first
-(1 - t) n + 1 of each, in any one order of all tokens (here by hash).  Tokens
-that many documents hold make many candidates, so a document may skip up to
-``EXTRA`` of them: all prefixes grow by that many tokens, so partners share as
-many more, and only the rarest tokens of a prefix are keys.  One shared key is
-enough to be compared, and partners always have one.
+(1 - t) n + 1 of each, in any one order of all tokens (here by hash).  Prefixes that
+are longer by k tokens share k + 1.  So a document may leave out the k tokens of its
+prefix that cost the most, which are those that most documents hold: of the k + 1
+shared ones at least one, the rarest, stays a key of both.
 
 1. Documents of equal sets are one node.
-2. Nodes that meet at a key are compared by a small sketch that can't miss a
+2. The tokens of all prefixes are counted.  A token of one node alone is no key, so
+   few nodes but near copies have a key left.
+3. Nodes that meet at a key are compared by a small sketch that can't miss a
    link, and joined to candidate groups; of n nodes at most n - 1 links leave a key.
-3. Inside a candidate group the whole sets are compared.
+4. Inside a candidate group the whole sets are compared.
 """
 
 from __future__ import annotations
@@ -19,19 +20,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import input_table, stored, work_dir
 from .components import connected_components
-from .words import hash_words, left_join_by_id, mix, text_bytes, text_slices, windows
+from .words import hash_words, mix, text_bytes, text_slices, windows
 
 SHINGLE_WORDS, PERCENT = 5, 80
-#: Tokens by which a prefix grows at most.
+#: Tokens by which a prefix grows, so many of which are left out as keys.
 EXTRA = 32
-#: Tokens whose frequency is known to all tasks; the rest count as rare.  It changes the work, not the result.
-COMMON_TOKENS = 200_000
-COMMON_FROM = 5
 #: Bits of the smallest sketch, and the tokens it is for.
 SKETCH_BITS, SKETCH_TOKENS = 1024, 600
 #: Nodes of one key or candidate group that a task compares at once.  Larger groups are compared block against block.
@@ -39,7 +37,7 @@ BLOCK = 1000
 #: Stands for a missing doc_id.
 NO_ID = -(1 << 63)
 
-SETS = "id long, n_shingles long, set_a long, set_b long, prefix binary, sketch binary"
+SETS = "id long, n_shingles long, set_a long, set_b long, prefix array<long>, sketch binary"
 
 
 def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
@@ -103,51 +101,23 @@ def describe_sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
             for doc_id, tokens in zip(batch["id"].to_pylist(), shingle_sets(text_bytes(batch), size), strict=True):
                 n = len(tokens)
                 a, b = int(mix(tokens).sum()), int(mix(tokens ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum())
-                rows.append((doc_id, n, a - (a >> 63 << 64), b - (b >> 63 << 64), tokens[:prefix_length(n, percent) + EXTRA].tobytes() if n else b"", sketch(tokens)))
-            types = [pa.int64()] * 4 + [pa.binary()] * 2
+                rows.append((doc_id, n, a - (a >> 63 << 64), b - (b >> 63 << 64), tokens[:prefix_length(n, percent) + EXTRA].view(np.int64) if n else tokens, sketch(tokens)))
+            types = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], [x.split()[0] for x in SETS.split(", ")])
 
     return documents.mapInArrow(describe, SETS)
 
 
-def common_tokens(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent tokens of all prefixes, sorted, and about how often each occurs."""
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, counts = np.unique(np.frombuffer(b"".join(batch["prefix"].to_pylist()), np.int64), return_counts=True)
-            often = counts > 1
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(counts[often])], ["token", "n"])
-
-    found = (
-        sets.select("prefix").mapInArrow(tally, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= COMMON_FROM).orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toPandas().sort_values("token")
-    )
-    return found["token"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-
-
 def prefix_keys(nodes: DataFrame, percent: int) -> DataFrame:
-    """The tokens at which each node looks for partners: of its longest
-    prefix, as many as a plain prefix has, the rarest first.
+    """The tokens at which each node looks for partners: those of its prefix that
+    other prefixes hold, without the ones that most of them hold.
 
-    All sets are put in one order, by frequency and then by unsigned hash (in
-    which prefixes come), since similar sets could miss each other otherwise."""
-    context = nodes.sparkSession.sparkContext
-    known = context.broadcast(common_tokens(nodes))
-
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, counts = known.value
-        for batch in batches:
-            ids, keys = batch["id"].to_numpy(), []
-            for n, data in zip(batch["n_shingles"].to_pylist(), batch["prefix"].to_pylist(), strict=True):
-                tokens = np.frombuffer(data, np.int64)
-                at = np.searchsorted(common, tokens)
-                at[at == len(common)] = 0
-                cost = np.where(common[at] == tokens, counts[at], 0) if len(common) else np.zeros(len(tokens))
-                keys.append(tokens[np.argsort(cost, kind="stable")][:prefix_length(n, percent)] if n else tokens)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(ids, [len(x) for x in keys]))], ["token", "id"])
-
-    return nodes.select("id", "n_shingles", "prefix").mapInArrow(choose, "token long, id long")
+    All nodes rank tokens alike, since similar sets could miss each other otherwise."""
+    left_out = F.least(F.lit(EXTRA), F.expr(f"({percent} * n_shingles + 99) div 100 - 1")).cast("byte")
+    tokens = nodes.select("id", left_out.alias("left_out"), F.explode("prefix").alias("token"))
+    shared = tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1"), "token")
+    by_cost = Window.partitionBy("id").orderBy(F.desc("nodes"), "token")
+    return shared.withColumn("place", F.row_number().over(by_cost)).where("place > left_out").select("token", "id")
 
 
 def in_blocks(rows: DataFrame, group: str, size: str) -> DataFrame:
@@ -289,9 +259,18 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 
 def keep_one_of_similar(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``documents`` without those that have a component_id other than their own."""
-    gone = similar_documents(documents, shingle_words, percent).where(~F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct().withColumn("_gone", F.lit(True))
-    return left_join_by_id(documents, stored(gone, "similar")).where(F.col("_gone").isNull()).drop("_gone")
+    """``documents`` with one of each group that links join, the one with the smallest doc_id.
+
+    Rows that share a doc_id, or have none, are told apart by their texts.  Rows
+    of equal doc_id and text are one document and stay or go together.
+    """
+    mark = F.xxhash64("doc_id", "text").alias("_mark")
+    found = similar_documents(documents.select(mark.alias("doc_id"), "text"), shingle_words, percent)
+    linked = stored(found.where("n_links > 0").select(F.col("doc_id").alias("_mark"), "component_id").distinct(), "similar")
+    members = documents.select("doc_id", mark).join(linked, "_mark")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_mark"))["_mark"].alias("stays"))
+    gone = stored(members.join(first, "component_id").where("_mark != stays").select("_mark").distinct(), "similar")
+    return documents.withColumn("_mark", mark).join(gone, "_mark", "left_anti").select(documents.columns)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -212,3 +213,26 @@ OPERATORS = [
 def test_empty_tables_and_awkward_rows(awkward, operator):
     assert operator(awkward.limit(0)).count() == 0
     assert operator(awkward).count() >= awkward.count()
+
+
+def test_a_text_of_many_lines_takes_time_in_proportion(spark):
+    """Two equal texts of numbered lines, made up for the test: the second loses all its lines."""
+
+    def seconds(n):
+        rows = spark.createDataFrame([(i, "\n".join(f"line {k} of many" for k in range(n)) + f"\nend {i}\n" * 2) for i in range(2)], "doc_id long, text string")
+        began = time.perf_counter()
+        got = {r["doc_id"]: (r["n_lines"], r["n_removed_lines"]) for r in line_dedup.dedupe_lines(rows).collect()}
+        assert got == {0: (n + 4, 0), 1: (n + 4, n)}
+        return time.perf_counter() - began
+
+    seconds(1000)
+    assert seconds(100_000) < 20 * max(1.0, seconds(10_000))
+
+
+def test_one_of_each_group_stays_whatever_ids_rows_share(spark):
+    """Texts made up for the test: B is like nothing else, but shares its id with a copy of A."""
+    a, b, c = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(3, a), (5, a), (5, b), (None, c), (None, c + " end"), (7, c), (8, ""), (9, None), (None, None)]
+    got = [tuple(r) for r in similar_documents.keep_one_of_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    stays = c if (None, c) in got else c + " end"  # of two rows without an id either may stay
+    assert sorted(got, key=repr) == sorted([(3, a), (5, b), (None, stays), (8, ""), (9, None), (None, None)], key=repr)
