@@ -11,8 +11,10 @@ places where it could occur again:
    searches them in the index, which tells the windows that occur again.
 4. What was found goes back to each document that holds the segment.
 
-A common phrase can be the seed of more different segments than one shard
-should hold.  Windows around such a seed are counted one by one, by their hash.
+A common phrase could be the seed of more different segments than one shard
+should hold.  So common seeds are looked for in a sample first, and are taken only
+where a window has no other.  What is still too common is left to a second way:
+windows around such a seed are counted one by one, by their hash.
 
 Data and work grow in proportion to the text; copies are never paired.
 """
@@ -24,6 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -40,8 +43,12 @@ SEGMENT_WINDOWS = 63
 SHARD_SEGMENTS = 40_000
 #: Share of these, as a divisor, that different segments of one seed may be.
 SEED_SHARE = 8
+#: Share of the documents in which common seeds are counted, and how many are remembered at most.  Both change the work, not the result.
+COUNTED_SHARE, COMMON_SEEDS = 1 / 16, 200_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
+NONE = np.zeros(0, np.uint64)
+
 ROW_ID = "row_id struct<doc_id: long, mark: long>"
 SEGMENTS = f"{ROW_ID}, start int, windows int, seed long, digest long"
 
@@ -58,13 +65,19 @@ def least_at(values: np.ndarray, size: int) -> np.ndarray:
     return at if width == size else smaller(at[:width - size], at[size - width:])
 
 
-def cut_segments(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """First word, number of windows, seed and content hash of each segment."""
+def cut_segments(words: np.ndarray, starts: np.ndarray, window: int, common: np.ndarray = NONE) -> tuple[np.ndarray, ...]:
+    """First word, number of windows, seed and content hash of each segment.
+
+    ``common`` seeds (sorted) come after all others."""
     seed_words = min(SEED_WORDS, window)
     if len(words) < window:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
     seeds = windows(words, seed_words)
-    seed_at = least_at(seeds, window - seed_words + 1)
+    order = seeds
+    if len(common):
+        found = common[np.minimum(np.searchsorted(common, seeds), len(common) - 1)] == seeds
+        order = np.where(found, seeds | np.uint64(1 << 63), seeds >> np.uint64(1))
+    seed_at = least_at(order, window - seed_words + 1)
     at = np.flatnonzero(whole_windows(starts, window, len(seed_at)))
     if not len(at):
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
@@ -83,13 +96,26 @@ def cut_segments(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np
     return begin, count, seeds[seed_at[begin]], mix((sums[end] - sums[begin]) * inverse[begin] + count.astype(np.uint64))
 
 
-def segments(documents: DataFrame, window: int) -> DataFrame:
+def common_seeds(texts: DataFrame, window: int, most: int) -> np.ndarray:
+    """Seeds that about ``most`` segments or more have, the most common ones if they are many."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            seeds, counts = np.unique(cut_segments(*hash_words(text_bytes(batch), lower=False), window)[2], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(counts)], ["seed", "n"])
+
+    counts = texts.select("text").sample(COUNTED_SHARE, seed=1).mapInArrow(tally, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") >= max(2, most * COUNTED_SHARE)).orderBy(F.desc("n"), "seed").limit(COMMON_SEEDS)
+    return np.sort(common.toArrow()["seed"].to_numpy().view(np.uint64))
+
+
+def segments(documents: DataFrame, window: int, common: Broadcast) -> DataFrame:
     """The segments of all documents."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, starts = hash_words(text_bytes(batch), lower=False)
-            begin, count, seed, digest = cut_segments(words, starts, window)
+            begin, count, seed, digest = cut_segments(words, starts, window, common.value)
             doc = np.searchsorted(starts, begin, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [batch["row_id"].take(pa.array(doc)), pa.array((begin - starts[doc]).astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(seed.view(np.int64)), pa.array(digest.view(np.int64))],
@@ -139,14 +165,14 @@ def crowded_seeds(every: DataFrame, places: DataFrame, most: int) -> DataFrame:
     return frequent.select("seed", "digest").distinct().groupBy("seed").count().where(F.col("count") > most).select("seed")
 
 
-def windows_around(documents: DataFrame, seeds: np.ndarray, window: int) -> DataFrame:
+def windows_around(documents: DataFrame, seeds: np.ndarray, window: int, common: Broadcast) -> DataFrame:
     """Place and 128-bit hash (a, b) of each window that has one of ``seeds``."""
     known = documents.sparkSession.sparkContext.broadcast(seeds)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, starts = hash_words(text_bytes(batch), lower=False)
-            begin, count, seed, _ = cut_segments(words, starts, window)
+            begin, count, seed, _ = cut_segments(words, starts, window, common.value)
             own = np.isin(seed.view(np.int64), known.value)
             begin, count = begin[own], count[own]
             at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -163,10 +189,12 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     spark = documents.sparkSession
     folder = work_dir(spark, "segments")
     texts = documents.select(row_id().alias("row_id"), "text")
-    segments(texts, window).write.parquet(f"{folder}/all")
+    most = max(1, SHARD_SEGMENTS // SEED_SHARE)
+    common = spark.sparkContext.broadcast(common_seeds(texts, window, most))
+    segments(texts, window, common).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
     places = stored(every.groupBy("seed").count().where("count > 1"), "segments")
-    crowded = stored(crowded_seeds(every, places, max(1, SHARD_SEGMENTS // SEED_SHARE)), "segments")
+    crowded = stored(crowded_seeds(every, places, most), "segments")
     every.join(places.join(crowded, "seed", "left_anti"), "seed", "left_semi").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     distinct = candidates.groupBy("seed", "digest").agg(F.min(F.struct("row_id", "start", "windows")).alias("one"), F.count(F.lit(1)).alias("copies"))
@@ -177,7 +205,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     found = candidates.join(hits, ["seed", "digest"]).select("row_id", "start", "hits")
     seeds = crowded.toArrow()["seed"].to_numpy()
     if len(seeds):
-        single = stored(windows_around(texts, seeds, window), "segments")
+        single = stored(windows_around(texts, seeds, window, common), "segments")
         again = single.groupBy("a", "b").count().where("count > 1")
         found = found.unionByName(single.join(again, ["a", "b"], "left_semi").select("row_id", "start", F.lit(1).cast("long").alias("hits")))
     return found.groupBy("row_id").agg(F.collect_list(F.struct("start", "hits")).alias("_repeated"))
