@@ -11,6 +11,7 @@ is moved or changed in place, so readers see the old or the new version in full.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -124,6 +125,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now.
+
+    It does so once nothing refers to them any more, but finds out only when the
+    driver's garbage is collected, which can take half an hour."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 #: Versions that this process has written, by path; only these are ever deleted.
 _written: dict[str, list[str]] = {}
 
@@ -228,6 +238,7 @@ __all__ = [
     "path_exists",
     "read_note",
     "read_table",
+    "release_shuffles",
     "replace_table",
     "shared_root",
     "sql_over_tables",
