@@ -9,13 +9,14 @@ shared ones at least one, the rarest, stays a key of both.
 1. Documents of equal sets are one node.
 2. The tokens of all prefixes are counted.  A token of one node alone is no key, so
    few nodes but near copies have a key left.
-3. Nodes that meet at a key are compared by a small sketch that can't miss a
+3. Nodes of about one size that meet at a key are compared by a small sketch that can't miss a
    link, and joined to candidate groups; of n nodes at most n - 1 links leave a key.
 4. Inside a candidate group the whole sets are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -114,10 +115,20 @@ def prefix_keys(nodes: DataFrame, percent: int) -> DataFrame:
 
     All nodes rank tokens alike, since similar sets could miss each other otherwise."""
     left_out = F.least(F.lit(EXTRA), F.expr(f"({percent} * n_shingles + 99) div 100 - 1")).cast("byte")
-    tokens = nodes.select("id", left_out.alias("left_out"), F.explode("prefix").alias("token"))
+    tokens = nodes.select("id", "n_shingles", left_out.alias("left_out"), F.explode("prefix").alias("token"))
     shared = tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1"), "token")
     by_cost = Window.partitionBy("id").orderBy(F.desc("nodes"), "token")
-    return shared.withColumn("place", F.row_number().over(by_cost)).where("place > left_out").select("token", "id")
+    return shared.withColumn("place", F.row_number().over(by_cost)).where("place > left_out").select("token", "id", "n_shingles")
+
+
+def sized_keys(keys: DataFrame, percent: int) -> DataFrame:
+    """Keys (token, id) at which only nodes of about one size meet; ``keys`` has n_shingles too.
+
+    Linked sets lie in one size class or in neighbouring ones.  So each node goes
+    to the group of its own class and, as a guest, to the next one."""
+    own = F.floor(F.log("n_shingles") / max(1e-9, math.log(100 / percent) * (1 + 1e-9))).cast("long")
+    group = F.posexplode(F.array(own, own + 1)).alias("guest", "class")
+    return keys.select("token", "id", group).select(F.xxhash64("token", "class").alias("token"), "id", "guest")
 
 
 def in_blocks(rows: DataFrame, group: str, size: str) -> DataFrame:
@@ -239,9 +250,9 @@ def similar_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     same = sets.where("n_shingles > 0").groupBy(*own).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     sets.join(same.select(F.col("node").alias("id"), *own), ["id", *own], "left_semi").select("id", "n_shingles", "prefix").write.parquet(f"{folder}/nodes")
     prefix_keys(spark.read.parquet(f"{folder}/nodes"), percent).write.parquet(f"{folder}/keys")
-    keys = spark.read.parquet(f"{folder}/keys").repartition("token")
-    meets = keys.groupBy("token").agg(F.count(F.lit(1)).alias("meet")).where("meet > 1")
-    met = keys.join(meets, "token").join(sets.select("id", "n_shingles", "sketch"), "id")
+    keys = sized_keys(spark.read.parquet(f"{folder}/keys"), percent)
+    meets = keys.groupBy("token").agg(F.count(F.lit(1)).alias("meet"), F.min("guest").alias("guests")).where("meet > 1 and guests = 0").drop("guests")
+    met = keys.drop("guest").join(meets, "token").join(sets.select("id", "n_shingles", "sketch"), "id")
     candidates = connected_components(candidate_links(met, percent))
     members = candidates.union(candidates.select("component", "component").distinct())
     sized = members.join(members.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component").join(same.select(F.col("node").alias("id"), "copies"), "id")

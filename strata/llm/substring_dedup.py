@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..sources.tables import input_table, stored, work_dir
+from ..sources.tables import input_table, release_shuffles, stored, work_dir
 from .fm_index import WordIndex
 from .words import ODD, covered, hash_words, left_join_by_id, mix, row_id, text_bytes, text_slices, whole_windows, windows
 
@@ -208,7 +208,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         single = stored(windows_around(texts, seeds, window, common), "segments")
         again = single.groupBy("a", "b").count().where("count > 1")
         found = found.unionByName(single.join(again, ["a", "b"], "left_semi").select("row_id", "start", F.lit(1).cast("long").alias("hits")))
-    return found.groupBy("row_id").agg(F.collect_list(F.struct("start", "hits")).alias("_repeated"))
+    return stored(found.groupBy("row_id").agg(F.collect_list(F.struct("start", "hits")).alias("_repeated")), "segments")
 
 
 def without_repeats(texts: DataFrame, window: int) -> DataFrame:
@@ -257,6 +257,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     """
     texts = documents.drop("n_words", "n_removed").withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
     repeated = repeated_windows(texts, window).withColumnRenamed("row_id", "_row_id")
+    release_shuffles(documents.sparkSession)
     return without_repeats(left_join_by_id(texts.withColumn("_row_id", row_id()), repeated, "_row_id").drop("_row_id"), window)
 
 
