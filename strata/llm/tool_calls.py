@@ -10,8 +10,10 @@ from ..sources.tables import work_dir
 
 #: How Spark names the JSON values that a schema type allows.
 TYPES = {
-    "string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "boolean": "BOOLEAN", "array": "ARRAY<.*", "object": "OBJECT<.*",
+    "string": "STRING", "integer": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "boolean": "BOOLEAN", "array": "ARRAY<.*", "object": "OBJECT<.*",
 }
+#: Whole numbers written with a point, outside of strings, which are matched as a whole.
+POINT_ZERO = r'("(?:[^"\\]|\\.)*+")|(\d)\.0+(?![0-9Ee])'
 #: A string argument "$call:ID" stands for the result of the call ID.
 REFERENCE = r'"\$call:([^"]+)"'
 
@@ -32,6 +34,9 @@ def argument_error(tool: Column, arguments: Column, schemas: dict[str, dict]) ->
         for key, rule in sorted(properties.items()):
             value = F.variant_get(arguments, f"$['{key}']", "variant")
             fits = F.schema_of_variant(value).rlike(f"^({TYPES[rule['type']]})$") | F.coalesce(F.try_variant_get(arguments, f"$['{key}']", "string").startswith("$call:"), F.lit(False))
+            if rule["type"] == "integer":
+                number = F.try_variant_get(arguments, f"$['{key}']", "double")
+                fits &= number.isNull() | (number == F.floor(number))
             errors = errors.when(own & F.array_contains(keys, key) & ~F.coalesce(fits, F.lit(False)), f"{key} is no {rule['type']}")
         if not schema.get("additionalProperties", True):
             errors = errors.when(own & (F.size(F.array_except(keys, F.array(*map(F.lit, sorted(properties))).cast("array<string>"))) > 0), "unknown argument")
@@ -42,25 +47,42 @@ def call_steps(calls: DataFrame) -> DataFrame:
     """conv_id, call_id and ``step`` of each call: 0 if it uses no other call,
     else one more than the last call it uses.  Calls in or behind a circle have none.
 
-    Each round takes the calls that wait for nothing and frees those behind them.
+    A call waits for others and has a ``least`` step that is already certain.  In
+    each round, those it waits for either are settled, or wait for one call alone,
+    in whose place that one comes.  So a chain halves in every round, and the
+    rounds grow with the logarithm of its length.
     """
     spark, folder = calls.sparkSession, work_dir(calls.sparkSession, "call-steps")
-    names = calls.select("conv_id", "call_id")
-    uses = calls.select("conv_id", "call_id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("used"))
+    names, key = calls.select("conv_id", "call_id"), ["conv_id", "call_id"]
+    uses = calls.select(*key, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("used"))
     uses = uses.join(names.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left_semi")
-    uses.write.parquet(f"{folder}/0")
-    waits, step = spark.read.parquet(f"{folder}/0"), 0
-    done = names.join(waits, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(0))
-    while not waits.isEmpty():
-        step += 1
-        open_calls = waits.select("conv_id", F.col("call_id").alias("used")).distinct()
-        waits.join(open_calls, ["conv_id", "used"], "left_semi").write.parquet(f"{folder}/{step}")
-        left = spark.read.parquet(f"{folder}/{step}")
-        freed = waits.select("conv_id", "call_id").distinct().join(left, ["conv_id", "call_id"], "left_anti")
-        if freed.isEmpty():
-            return done.unionByName(open_calls.select("conv_id", F.col("used").alias("call_id"), F.lit(None).cast("int").alias("step")))
-        done, waits = done.unionByName(freed.withColumn("step", F.lit(step))), left
-    return done
+    waits = uses.groupBy(*key).agg(F.collect_list(F.struct("used", F.lit(1).cast("long").alias("more"))).alias("waits"))
+    nothing = F.expr("cast(array() as array<struct<used: string, more: bigint>>)")
+    names.join(waits, key, "left").select(*key, F.lit(0).cast("long").alias("least"), F.coalesce("waits", nothing).alias("waits"), F.lit(False).alias("circular")).write.parquet(f"{folder}/0")
+    state, done = spark.read.parquet(f"{folder}/0"), 0
+    total = state.count()
+    while True:
+        open_calls = state.where(F.size("waits") > 0)
+        if open_calls.isEmpty():
+            return state.select(*key, F.when(~F.col("circular"), F.col("least")).cast("int").alias("step"))
+        used = state.select("conv_id", F.col("call_id").alias("used"), F.col("least").alias("its_least"), F.col("waits").alias("its_waits"), F.col("circular").alias("its_circular"))
+        met = open_calls.select(*key, "least", F.explode("waits").alias("wait")).select(*key, "least", "wait.*").join(used, ["conv_id", "used"])
+        behind = F.get("its_waits", F.lit(0))
+        wait = F.when(F.size("its_waits") == 1, F.struct(behind["used"].alias("used"), (F.col("more") + behind["more"]).alias("more"))).when(F.size("its_waits") > 1, F.struct("used", "more"))
+        moved = F.size("its_waits") < 2
+        # No way is longer than there are calls, unless it runs in a circle.
+        round_ = met.withColumn("wait", wait).groupBy(*key).agg(
+            F.max(F.greatest("least", F.when(moved, F.col("more") + F.col("its_least")))).alias("least"), F.collect_set("wait").alias("waits"),
+            F.bool_or(F.col("its_circular") | F.coalesce(F.col("wait.more") > total, F.lit(False))).alias("circular"), F.bool_or(moved).alias("moved"))
+        longest = F.transform(F.array_distinct("waits.used"), lambda name: F.struct(
+            name.alias("used"), F.array_max(F.transform(F.filter("waits", lambda w: w["used"] == name), lambda w: w["more"])).alias("more")))
+        done += 1
+        round_.withColumn("waits", F.when(F.col("circular"), nothing).otherwise(longest)).write.parquet(f"{folder}/{done}-open")
+        after = spark.read.parquet(f"{folder}/{done}-open")
+        if after.where("moved").isEmpty():  # each waits for two or more that wait: circles only
+            after = after.withColumn("waits", nothing).withColumn("circular", F.lit(True))
+        state.where(F.size("waits") == 0).unionByName(after.drop("moved")).write.parquet(f"{folder}/{done}")
+        state = spark.read.parquet(f"{folder}/{done}")
 
 
 def format_tool_calls(events: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -73,7 +95,8 @@ def format_tool_calls(events: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 
     Order by conv_id, step, turn and call_id: each call then comes after those
     whose results it uses.  ``outcome`` is "ok", "unanswered", "circular" or what
-    is wrong with the arguments.  ``message`` has sorted keys and no spaces.
+    is wrong with the arguments.  ``message`` has sorted keys and no spaces, and
+    whole numbers below ten million have no point, however they were written.
     """
     by_call = events.where("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id")
     first = lambda when: F.min(F.when(when, F.struct("turn", F.coalesce("tool", F.lit("")).alias("tool"), "arguments", "text")))
@@ -86,4 +109,4 @@ def format_tool_calls(events: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     wrong = argument_error(F.col("tool"), F.col("parsed"), schemas)
     return rows.select(
         "conv_id", "step", "turn", "call_id", "tool",
-        F.coalesce(wrong, F.when(F.col("step").isNull(), "circular").when(F.col("result").isNull(), "unanswered"), F.lit("ok")).alias("outcome"), message.alias("message"))
+        F.coalesce(wrong, F.when(F.col("step").isNull(), "circular").when(F.col("result").isNull(), "unanswered"), F.lit("ok")).alias("outcome"), F.regexp_replace(message, POINT_ZERO, "$1$2").alias("message"))

@@ -1,9 +1,10 @@
 """Revisit records and tool calls, on rows made up for the tests."""
 
 import json
+import random
 
 from strata.llm.revisits import resolve_revisits
-from strata.llm.tool_calls import format_tool_calls
+from strata.llm.tool_calls import call_steps, format_tool_calls
 
 
 def record(kind, id_, url, at, status, headers, body=""):
@@ -53,3 +54,38 @@ def test_calls_are_linked_ordered_and_checked(spark):
         "who": (0, "unknown tool"), "list": (0, "arguments are no object"), "p": (None, "circular"), "q": (None, "circular"), "open": (0, "unanswered")}
     assert got["late"]["message"] == json.dumps({"arguments": {"x": "$call:first", "y": 1.5}, "id": "late", "name": "add", "result": "3"}, separators=(",", ":"))
     assert format_tool_calls(spark.createDataFrame([], schema), SCHEMAS).count() == 0
+
+
+def steps_by_hand(uses):
+    """The longest way from each call to one that uses nothing; None where it runs in a circle."""
+    steps, left = {}, dict(uses)
+    while free := [c for c, used in left.items() if all(u in steps for u in used)]:
+        steps |= {c: max((steps[u] + 1 for u in left[c]), default=0) for c in free}
+        left = {c: used for c, used in left.items() if c not in steps}
+    return steps | dict.fromkeys(left)
+
+
+def test_steps_follow_chains_branches_and_circles(spark):
+    """Calls made up at random: a long chain, a net without circles, one with some, and circles of all kinds."""
+    draw = random.Random(4)
+    graphs = [
+        {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(150)},
+        {f"c{i}": draw.sample([f"c{k}" for k in range(i)], min(i, draw.randrange(4))) for i in range(60)},
+        {f"c{i}": [f"c{draw.randrange(40)}"] if draw.random() < 0.7 else [] for i in range(40)},
+        {"a": ["b"], "b": ["c"], "c": ["a"], "d": ["c"], "self": ["self"], "x": ["y", "z"], "y": ["x", "z"], "z": ["x", "y"], "free": [], "last": ["free", "x"], "ok": ["free"]},
+    ]
+    rows = [(i, name, json.dumps({f"k{n}": f"$call:{u}" for n, u in enumerate(used)})) for i, graph in enumerate(graphs) for name, used in graph.items()]
+    got = {(r["conv_id"], r["call_id"]): r["step"] for r in call_steps(spark.createDataFrame(rows, "conv_id int, call_id string, arguments string")).collect()}
+    assert got == {(i, name): step for i, graph in enumerate(graphs) for name, step in steps_by_hand(graph).items()}
+
+
+def test_whole_numbers_are_written_alike(spark):
+    """Numbers inside of strings stay as they are."""
+    schemas = {"add": {"properties": {"x": {"type": "integer"}, "note": {"type": "string"}}}}
+    rows = [(1, i, "assistant", None, f"{i}", "add", x) for i, x in enumerate(['{"x": 100}', '{"x": 1e2}', '{"x": 100.0}', '{"x": 100.5}', '{"x": 1, "note": "is \\"2.0\\" or 3.0"}'])]
+    schema = "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string"
+    got = sorted((int(r["call_id"]), r["outcome"], r["message"]) for r in format_tool_calls(spark.createDataFrame(rows, schema), schemas).collect())
+    line = lambda i, x: f'{{"arguments":{x},"id":"{i}","name":"add"}}'
+    assert got == [
+        *((i, "unanswered", line(i, '{"x":100}')) for i in range(3)), (3, "x is no integer", line(3, '{"x":100.5}')),
+        (4, "unanswered", line(4, '{"note":"is \\"2.0\\" or 3.0","x":1}'))]
