@@ -15,6 +15,7 @@ from strata.llm.fm_index import WordIndex
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 WORD_TOKENS, PIECE_MODEL = (os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("word_bpe_49k.json", "piece_bpe_32k.model"))
+GOOD_TEXT = "This is a plain text of many words which says something new in each of its clauses and then comes to a calm end."
 
 
 def texts(df):
@@ -137,21 +138,57 @@ def test_quality_counts_and_verdicts(documents, spark):
         failed = len(w) < 20 or 100 * repeated > 30 * len(w)
         assert tuple(got[i])[1:7] == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated, failed)
         assert not (failed and got[i]["kept"])
-    good = "This is a plain text of many words which says something new in each of its clauses and then comes to a calm end."
-    rows = spark.createDataFrame([(1, good), (2, good.upper()), (3, good.replace(" ", " | "))], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, GOOD_TEXT), (2, GOOD_TEXT.upper()), (3, GOOD_TEXT.replace(" ", " | "))], "doc_id long, text string")
     assert [r["doc_id"] for r in quality.keep_good(rows).collect()] == [1]
 
 
 def test_rows_that_share_an_id_are_judged_one_by_one(spark):
-    good = "This is a plain text of many words which says something new in each of its clauses and then comes to a calm end."
-    rows = [(None, good), (None, "short"), (7, good.upper()), (7, good), (8, None)]
-    assert [tuple(r) for r in quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [(None, good), (7, good)]
-
-
-def test_cascade_puts_rejections_per_second_first():
-    never = quality.Rule("never", lambda text, words: False)
-    always = quality.Rule("always", lambda text, words: True)
-    assert [x.name for x in quality.cascade([b"a text"] * 50, (never, always))] == ["always", "never"]
+    rows = [(None, GOOD_TEXT), (None, "short"), (7, GOOD_TEXT.upper()), (7, GOOD_TEXT), (8, None)]
+    assert [tuple(r) for r in quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [(None, GOOD_TEXT), (7, GOOD_TEXT)]
+
+
+#: Texts made up for the test, each bad in the way that its name tells.
+BAD_TEXTS = {
+    "symbols": GOOD_TEXT.replace(" ", " | "), "capitals": GOOD_TEXT.upper(), "shouting": GOOD_TEXT.replace(" a ", "!! a ").replace(" is ", "!! is ") + "!!",
+    "word_length": GOOD_TEXT.replace(" ", "abcdefghijklmno" + "pqrstuv ").replace("is", "on"), "digits": " ".join(str(1000 + i) for i in range(30)), "one_character": GOOD_TEXT + " " + "é" * 5 + "w" * 30,
+    "stutter": GOOD_TEXT + " so so so so so so so so", "list_lines": "\n".join(f"- {w}" for w in GOOD_TEXT.split()), "cut_lines": GOOD_TEXT.replace(" ", " ...\n"),
+    "line_starts": "\n".join(f"read more about {w}" for w in GOOD_TEXT.split()), "one_phrase": GOOD_TEXT + " go on now".join([" x", " y", " z", " v", " w"]),
+}
+
+
+def plain_reasons(text):
+    """The rules that a text breaks, worked out from its characters."""
+    words, lines = WORDS.findall(text), [x for x in text.split("\n") if WORDS.search(x)]
+    n, chars, some = len(words), sum(map(len, words)), len(lines) >= 5
+    most = lambda items: max(Counter(items).values(), default=0)
+    found = {
+        "symbols": len(re.findall(r"[#*$%&|<>]", text)) > n / 10, "capitals": len(re.findall("[A-Z]", text)) > chars / 2, "shouting": text.count("!!") > n / 10,
+        "word_length": not 2 <= chars / n <= 15, "digits": len(re.findall("[0-9]", text)) > len(text) / 3, "one_character": any(w[i] * 30 == w[i:i + 30] for w in words for i in range(len(w)) if w[i] < "\x80"),
+        "stutter": sum(words[i] == words[i - 1] for i in range(1, n)) > n / 5, "few_words": len(set(words)) < n / 20,
+        "list_lines": some and sum(x.strip()[0] in "-*•>" for x in lines) > 0.9 * len(lines), "cut_lines": some and sum(x.rstrip().endswith(("...", "…")) for x in lines) > 0.3 * len(lines),
+        "line_starts": some and most(tuple(WORDS.findall(x)[:3]) for x in lines) > len(lines) / 2, "one_phrase": most(tuple(words[i:i + 3]) for i in range(n - 2)) > n / 15,
+    }
+    return [name for name, bad in found.items() if bad]
+
+
+def test_the_cascade_gives_the_plain_verdict_in_any_order(documents):
+    every = [x or "" for x in texts(documents).values()] + [GOOD_TEXT, *BAD_TEXTS.values()]
+    want = []
+    for text, (n, _, _, _, _, failed, kept, why) in zip(every, quality.judge([x.encode() for x in every], quality.RULES, quality.RULES), strict=True):
+        reasons = ["base"] if failed else plain_reasons(text)
+        assert (kept, why) == (not reasons, reasons[0] if reasons else None)
+        want.append(why)
+    assert [x[7] for x in quality.judge([x.encode() for x in every], quality.RULES[::-1], quality.RULES)] == want
+    assert want[-len(BAD_TEXTS) - 1] is None
+    assert all(name in plain_reasons(text) for name, text in BAD_TEXTS.items())
+
+
+def test_cascade_puts_rejections_per_second_first(spark):
+    never, always = quality.Rule("never", lambda x: False), quality.Rule("always", lambda x: True)
+    assert [x.name for x in quality.by_gain((never, always), [("never", 0.1, 0), ("always", 5.0, 9)])] == ["always", "never"]
+    rows = spark.createDataFrame([(GOOD_TEXT,)] * 50, "text string")
+    assert [x.name for x in quality.cascade_for(rows, (never, always))] == ["always", "never"]
+    assert quality.cascade_for(rows, ()) == []
 
 
 def test_packed_pieces_hold_all_tokens(documents):
