@@ -1,19 +1,26 @@
 """Score texts with a log-bilinear language model of word classes.
 
 Frequent words are classes of their own, others share a class by their ending.
-The model predicts the class of a word from that of the word before it, as a
-product of two learnt vectors plus a bias; within a class, words have the
-probability that corpus counts give them.  It is trained by noise-contrastive
-estimation on the class pairs of the whole corpus.
+The vectors of the four classes before a word, each weighted by its distance, add
+up to a guess, whose product with a class's own vector tells how likely it is.  A
+class is chosen in two steps, first its group and then the class, so that
+probabilities are normalised at little cost.  Within a class, words have the
+probability that corpus counts give them.
+
+Noise-contrastive estimation learns the vectors from all pairs of neighbouring
+classes in the corpus, and the weights of distances from all its texts.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -28,6 +35,12 @@ END = 0
 #: Words whose counts every task gets; the counts of others are joined.
 KNOWN_WORDS = 300_000
 SMOOTH = 0.1
+#: Words before a word that the model looks at.
+BEFORE = 4
+#: Made-up classes for each real one, in learning.
+NOISE = 25.0
+#: Tokens that a task learns from or scores at once.
+TOKENS = 4096
 
 
 class EndingHashes(WordHashes):
@@ -64,73 +77,181 @@ def classes_of(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(words == END, 0, np.where(own, 1 + at, 1 + WORD_CLASSES + words % ENDINGS))
 
 
-def count_pairs(documents: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """How often each class follows each class: a matrix of a fixed size."""
+def with_context(texts: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of all texts in a row, and those 1 to ``size`` places before them (END before a text)."""
+    kind, lengths = texts.flatten().to_numpy(), pc.list_value_length(texts).to_numpy()
+    at = np.arange(len(kind)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    before = np.zeros((size, len(kind)), np.int16)
+    for i in range(size):
+        before[i, i + 1:] = np.where(at[i + 1:] > i, kind[:-i - 1], END)
+    return kind, before
+
+
+def count_pairs(texts: DataFrame) -> np.ndarray:
+    """How often each class follows each class in ``classes``: a matrix of a fixed size."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in text_slices(batches):
-            words, at = np.unique(tokens_of(text_bytes(batch))[0], return_inverse=True)
-            kind = classes_of(words, frequent)[at]
-            total += np.bincount(np.concatenate([[0], kind[:-1]]) * CLASSES + kind, minlength=len(total))
+        for batch in batches:
+            kind, (last,) = with_context(batch["classes"], 1)
+            total += np.bincount(last.astype(np.int64) * CLASSES + kind, minlength=len(total))
         some = np.flatnonzero(total)
         for i in range(0, len(some), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(some[i:i + 100_000]), pa.array(total[some[i:i + 100_000]])], ["pair", "n"])
 
-    found = documents.select("text").mapInArrow(tally, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("classes").mapInArrow(tally, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(CLASSES * CLASSES, np.float32)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.float32)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     return pairs.reshape(CLASSES, CLASSES)
 
 
-def train(pairs: np.ndarray, size: int = 48, noise: float = 25.0, steps: int = 160, rate: float = 0.05, seed: int = 1) -> np.ndarray:
-    """Log10 probability of each class (column) after each class (row).
+def alike_together(pairs: np.ndarray, side: int) -> np.ndarray:
+    """A place for each class, such that classes that follow the same ones share a group of ``side`` places."""
+    follows = np.sqrt(pairs.T / np.maximum(1, pairs.sum(axis=0))[:, None])
+    blocks = [np.arange(len(pairs))]
+    while len(blocks) * side < len(pairs):
+        halves = []
+        for block in blocks:
+            own = follows[block] - follows[block].mean(axis=0)
+            main = np.linalg.eigh(own @ own.T)[1][:, -1]
+            halves += np.array_split(block[np.argsort(main, kind="stable")], 2)
+        blocks = halves
+    return np.argsort(np.concatenate(blocks))
+
+
+def chance(score: np.ndarray, fakes: np.ndarray) -> np.ndarray:
+    """That a class of a score comes from the corpus and not from the ``fakes`` expected."""
+    return 1 / (1 + np.exp(np.clip(np.log(fakes) - score, -60, 60)))
+
+
+@dataclass
+class Model:
+    """``target`` and ``bias`` have a row for each place of a class, then one for each group."""
+
+    place: np.ndarray
+    context: np.ndarray
+    target: np.ndarray
+    bias: np.ndarray
+    fakes: np.ndarray
+    weights: np.ndarray
+
+    def guess(self, before: np.ndarray) -> np.ndarray:
+        return sum(self.context[kind] * weight for kind, weight in zip(before, self.weights, strict=True))
+
+    def choices(self, kind: np.ndarray) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
+        """The two steps to each class: which tokens, between which rows, and the one taken."""
+        side = math.isqrt(len(self.place))
+        group, member = np.divmod(self.place[kind], side)
+        yield slice(None), slice(side * side, None), group
+        order = np.argsort(group, kind="stable")
+        edges = np.searchsorted(group[order], np.arange(side + 1))
+        for i in np.flatnonzero(np.diff(edges)).tolist():
+            rows = order[edges[i]:edges[i + 1]]
+            yield rows, slice(i * side, (i + 1) * side), member[rows]
+
+    def log_chances(self, kind: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Log10 probability of each class after those before it."""
+        guess, out = self.guess(before), np.zeros(len(kind))
+        for rows, options, taken in self.choices(kind):
+            scores = guess[rows] @ self.target[options].T + self.bias[options]
+            scores -= scores.max(axis=1, keepdims=True)
+            out[rows] += scores[np.arange(len(taken)), taken] - np.log(np.exp(scores).sum(axis=1))
+        return out / np.log(10)
+
+    def slope(self, kind: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """How the weights should change to tell ``kind`` from noise."""
+        guess = self.guess(before)
+        wanted = np.zeros_like(guess)
+        for rows, options, taken in self.choices(kind):
+            real = chance(guess[rows] @ self.target[options].T + self.bias[options], self.fakes[options])
+            change = -self.fakes[options] * real
+            at = np.arange(len(taken)), taken
+            change[at] += 1 - real[at]
+            wanted[rows] += change @ self.target[options]
+        return np.stack([np.einsum("ij,ij->j", self.context[x], wanted) for x in before]) / len(kind)
+
+
+def train(pairs: np.ndarray, size: int = 48, steps: int = 160, rate: float = 0.05, seed: int = 1) -> Model:
+    """A model that looks one class back, from how often each class (column) follows each (row).
 
     Noise-contrastive estimation learns to tell the pairs of the corpus from
-    pairs whose second class is drawn from the overall distribution, ``noise``
+    pairs whose second class is drawn from the overall distribution, NOISE
     for each real one.  Both kinds enter with their expected counts, so a step
-    is a few matrix products and needs no drawing.  The scores are normalised
-    at the end, over all classes for all contexts at once.
+    is a few matrix products and needs no drawing.  The number of classes is a
+    square of a power of two.
     """
-    n, random = len(pairs), np.random.default_rng(seed)
-    overall = pairs.sum(axis=0) + SMOOTH
-    overall /= overall.sum()
-    context, target = (random.normal(0, 0.1, (n, size)).astype(np.float32) for _ in range(2))
-    bias = np.log(overall).astype(np.float32)
+    n, side, random = len(pairs), math.isqrt(len(pairs)), np.random.default_rng(seed)
+    place = alike_together(pairs, side)
+    pairs = pairs[:, np.argsort(place)]
+    groups = pairs.reshape(n, side, side).sum(axis=2)
+    overall = (pairs.sum(axis=0) + SMOOTH).reshape(side, side)
+    shares = np.concatenate([(overall / overall.sum(axis=1, keepdims=True)).ravel(), overall.sum(axis=1) / overall.sum()])
+    context, target = (random.normal(0, 0.1, (x, size)).astype(np.float32) for x in (n, n + side))
+    bias, fakes = np.log(shares).astype(np.float32), (NOISE * shares).astype(np.float32)
     seen = pairs.sum(axis=1, keepdims=True)
-    fakes = noise * overall
-    weight = 1 / np.maximum(seen, 1)
-    pull, push = (pairs * weight).astype(np.float32), (fakes * (seen > 0)).astype(np.float32)
+    pull = np.concatenate([pairs, groups], axis=1) / np.maximum(seen, 1)
+    push = fakes * np.concatenate([np.repeat(groups / np.maximum(seen, 1), side, axis=1), np.repeat(seen > 0, side, axis=1)], axis=1)
     # Rare contexts count less, but not in proportion, so that they are learnt in as few steps.
     share = np.sqrt(seen / max(1.0, float(seen.max()))).astype(np.float32)
     values = [context, target, bias]
     means, squares = [np.zeros_like(x) for x in values], [np.zeros_like(x) for x in values]
     for step in range(1, steps + 1):
-        real = 1 / (1 + np.exp(np.clip(np.log(fakes).astype(np.float32) - context @ target.T - bias, -60, 60)))
-        slope = share * (pull * (1 - real) - push * real)
+        real = chance(context @ target.T + bias, fakes)
+        slope = (share * (pull * (1 - real) - push * real)).astype(np.float32)
         now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for value, mean, square, grade in zip(values, means, squares, (slope @ target, slope.T @ context, slope.sum(axis=0)), strict=True):
             mean += 0.1 * (grade - mean)
             square += 0.01 * (grade * grade - square)
             value += now * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-    scores = (context @ target.T + bias).astype(np.float64)
-    top = scores.max(axis=1, keepdims=True)
-    return (scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))) / np.log(10)
+    weights = np.zeros((BEFORE, size), np.float32)
+    weights[0] = 1
+    return Model(place, context, target, bias, fakes, weights)
+
+
+def learn_weights(model: Model, texts: Iterable[pa.ListArray], rate: float = 0.02) -> tuple[np.ndarray, int]:
+    """The weights after one pass over ``texts``, and the number of tokens in them."""
+    own, total = Model(**{**vars(model), "weights": model.weights.copy()}), 0
+    squares = np.full_like(own.weights, 1e-6)
+    for column in texts:
+        kind, before = with_context(column, BEFORE)
+        total += len(kind)
+        for i in range(0, len(kind), TOKENS // 4):
+            slope = own.slope(kind[i:i + TOKENS // 4], before[:, i:i + TOKENS // 4])
+            squares += slope * slope
+            own.weights += rate * slope / np.sqrt(squares)
+    return own.weights, total
+
+
+def weigh_distances(model: Model, texts: DataFrame) -> Model:
+    """``model`` with weights for all distances: each task learns from its texts, and the mean counts."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, tokens = learn_weights(shared.value, (x["classes"] for x in batches))
+        if tokens:
+            flat = weights.ravel().astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(flat)), pa.int32()), pa.array(flat), pa.array([tokens] * len(flat))], ["at", "weight", "tokens"])
+
+    found = texts.select("classes").mapInArrow(learn, "at int, weight double, tokens long").groupBy("at").agg(F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens")).collect()
+    weights = model.weights.copy()
+    for at, weight in found:
+        weights.flat[at] = weight
+    return Model(**{**vars(model), "weights": weights})
 
 
-TEXT_PARTS = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<long>"
+TEXT_PARTS = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, inside double, rare array<long>, classes array<smallint>"
 
 
-def score_parts(documents: DataFrame, words: np.ndarray, counts: np.ndarray, frequent: np.ndarray, after: np.ndarray, mass: np.ndarray) -> DataFrame:
-    """What a task can tell of each text's score; ``rare`` has the words whose counts it lacks.
+def text_parts(documents: DataFrame, words: np.ndarray, counts: np.ndarray, frequent: np.ndarray, mass: np.ndarray) -> DataFrame:
+    """The classes of each text's tokens, and what its words add to its scores.
 
-    ``logs`` sums log10(count + SMOOTH) of the other words.
+    ``logs`` sums log10(count + SMOOTH) of the words, and ``inside`` their log10
+    probability within their classes; ``rare`` has those whose counts are missing.
     """
-    context = documents.sparkSession.sparkContext
-    model = context.broadcast((words, counts, frequent, after, mass))
+    tables = documents.sparkSession.sparkContext.broadcast((words, counts, frequent, mass))
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, frequent, after, mass = model.value
+        words, counts, frequent, mass = tables.value
         for batch in text_slices(batches):
             tokens, starts = tokens_of(text_bytes(batch))
             distinct, where = np.unique(tokens, return_inverse=True)
@@ -139,21 +260,53 @@ def score_parts(documents: DataFrame, words: np.ndarray, counts: np.ndarray, fre
             known = words[at] == distinct if len(words) else np.zeros(len(distinct), bool)
             logs = np.where(known, np.log10((counts[at] if len(words) else 0) + SMOOTH), 0)
             classes = classes_of(distinct, frequent)
-            shared = classes > WORD_CLASSES
-            inside = np.where(shared, logs - mass[classes], 0)
-            kind = classes[where]
-            scores = after[np.concatenate([[0], kind[:-1]]), kind] + inside[where]
+            inside = np.where(classes > WORD_CLASSES, logs - mass[classes], 0)
             rare = np.flatnonzero(~known[where])
-            owner = np.searchsorted(rare, np.append(starts, len(tokens)))
-            sums = lambda x: np.add.reduceat(x, starts)
+            ends = np.append(starts, len(tokens))
+            lists = lambda values, edges: pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(values))
+            sums = lambda x: np.add.reduceat(x[where], starts)
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], batch["held_out"], pa.array(np.diff(np.append(starts, len(tokens)))), pa.array(sums(known[where].astype(np.int64))),
-                pa.array(sums(logs[where])), pa.array(sums(scores)), pa.ListArray.from_arrays(pa.array(owner.astype(np.int32)), pa.array(tokens[rare])),
+                batch["doc_id"], batch["held_out"], pa.array(np.diff(ends)), pa.array(sums(known.astype(np.int64))), pa.array(sums(logs)), pa.array(sums(inside)),
+                lists(tokens[rare], np.searchsorted(rare, ends)), lists(classes.astype(np.int16)[where], ends),
             ], [x.split()[0] for x in TEXT_PARTS.split(", ")])
 
     return documents.select("doc_id", "held_out", "text").mapInArrow(parts, TEXT_PARTS)
 
 
+def model_scores(parts: DataFrame, model: Model) -> DataFrame:
+    """``parts`` with the log10 probability of each text's classes as ``score``."""
+    shared = parts.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kind, before = with_context(batch["classes"], BEFORE)
+            each = [shared.value.log_chances(kind[i:i + TOKENS], before[:, i:i + TOKENS]) for i in range(0, len(kind), TOKENS)]
+            if each:  # a text has one token at least
+                sizes = batch["n_tokens"].to_numpy()
+                scores = np.add.reduceat(np.concatenate(each), np.cumsum(sizes) - sizes)
+                yield batch.drop_columns(["classes"]).append_column("score", pa.array(scores))
+
+    kept = [x for x in parts.columns if x not in ("classes", "rare")]
+    types = dict(parts.dtypes)
+    return parts.select(*kept, "classes").mapInArrow(score, ", ".join(f"{x} {types[x]}" for x in kept) + ", score double")
+
+
+def well_known_words(counts: DataFrame, limit: int = KNOWN_WORDS) -> pa.Table:
+    """``word`` and ``n`` of the most frequent words, ``limit`` at most, sorted by word.
+
+    Words of about equal counts are taken or left together, so that only they are
+    sent to the driver.
+    """
+    level = F.floor(F.log2("n") * 16).cast("int")
+    lowest, total = None, 0
+    for r in counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("level")).collect():
+        total += r["words"]
+        if total > limit:
+            break
+        lowest = r["level"]
+    return counts.where(level >= lowest if lowest is not None else F.lit(False)).toArrow().sort_by("word")
+
+
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probability of each text, under corpus counts and under the model.
 
@@ -169,29 +322,29 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     spark = documents.sparkSession
     folder = work_dir(spark, "language-model")
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string").alias("text"))
-    learn = texts.where("not held_out")
-    count_words(learn).write.parquet(f"{folder}/counts")
+    count_words(texts.where("not held_out")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    frequent = np.sort(top["word"][top["word"] != END].to_numpy(np.int64)[:WORD_CLASSES])
-    top = top.sort_values("word")
+    top = well_known_words(counts)
+    words, n = top["word"].to_numpy(), top["n"].to_numpy()
+    by_count = words[np.argsort(-n, kind="stable")]
+    frequent = np.sort(by_count[by_count != END][:WORD_CLASSES])
 
     ending = 1 + WORD_CLASSES + F.pmod("word", F.lit(ENDINGS))
     mass = np.full(CLASSES, SMOOTH)
-    for kind, n, words in counts.where(~F.col("word").isin([END, *frequent.tolist()])).groupBy(ending).agg(F.sum("n"), F.count(F.lit(1))).collect():
-        mass[kind] = n + SMOOTH * (words + 1)
-    after = train(count_pairs(learn, frequent))
-    score_parts(texts, top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), frequent, after, np.log10(mass)) \
-        .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/parts")
+    for kind, seen, different in counts.where(~F.col("word").isin([END, *frequent.tolist()])).groupBy(ending).agg(F.sum("n"), F.count(F.lit(1))).collect():
+        mass[kind] = seen + SMOOTH * (different + 1)
+    text_parts(texts, words, n, frequent, np.log10(mass)).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/parts")
 
     parts = spark.read.parquet(f"{folder}/parts")
+    learn = parts.where("not held_out")
+    model = weigh_distances(train(count_pairs(learn)), learn)
     rare = parts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("more"), F.count("n").alias("known"))
     more = F.coalesce("more", F.lit(0.0))
-    return parts.join(rare, "row", "left").select(
+    return model_scores(parts, model).join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + more - F.col("n_tokens") * float(np.log10(total + SMOOTH * (distinct + 1)))).alias("base_score"), (F.col("score") + more).alias("score"))
+        (F.col("logs") + more - F.col("n_tokens") * float(np.log10(total + SMOOTH * (distinct + 1)))).alias("base_score"), (F.col("score") + F.col("inside") + more).alias("score"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import exact_dedup, language_model, line_dedup, packing, pieces, quality, similar_documents, substring_dedup
@@ -233,11 +234,46 @@ def test_scores_follow_corpus_counts(documents):
         assert got[i]["score"] < 0
 
 
-def test_class_model_is_normalised_and_learns_pairs():
-    pairs = np.zeros((8, 8), np.float32)
-    pairs[np.arange(8), (np.arange(8) + 1) % 8] = 500
-    after = 10 ** language_model.train(pairs, size=8)
-    assert np.allclose(after.sum(axis=1), 1) and (after.argmax(axis=1) == (np.arange(8) + 1) % 8).all()
+def plain_chance(model, kind, before):
+    """Log10 probability of a class, with one loop for each sum."""
+    side = int(len(model.place) ** 0.5)
+    guess = [sum(model.context[c][d] * w[d] for c, w in zip(before, model.weights, strict=True)) for d in range(model.context.shape[1])]
+    weigh = lambda row: np.exp(sum(g * t for g, t in zip(guess, model.target[row], strict=True)) + model.bias[row])
+    group, place = model.place[kind] // side, model.place[kind]
+    groups, members = [weigh(side * side + i) for i in range(side)], [weigh(group * side + i) for i in range(side)]
+    return np.log10(groups[group] / sum(groups) * members[place % side] / sum(members))
+
+
+def test_model_is_normalised_and_learns_from_several_words():
+    """Sequences made up for the test: a class follows from the one before the last."""
+    draw = np.random.default_rng(3)
+    texts = []
+    for _ in range(300):
+        kind = [0, *draw.integers(1, 16, 2)]
+        texts.append([int(x) for x in kind[1:]])
+        for _ in range(60):
+            texts[-1].append(1 + (texts[-1][-2] * 7 + int(draw.random() < 0.2)) % 15)
+    column = pa.array(texts, pa.list_(pa.int16()))
+    kind, before = language_model.with_context(column, language_model.BEFORE)
+    assert before[:, :2].tolist() == [[0, texts[0][0]], [0, 0], [0, 0], [0, 0]]
+    pairs = np.bincount(before[0].astype(int) * 16 + kind, minlength=256).reshape(16, 16).astype(np.float32)
+    model = language_model.train(pairs, size=8)
+    weights, tokens = language_model.learn_weights(model, [column] * 5)
+    learnt = language_model.Model(**{**vars(model), "weights": weights})
+    assert tokens == 5 * len(kind)
+    assert learnt.log_chances(kind, before).mean() > model.log_chances(kind, before).mean()
+    every = np.arange(16)
+    for at in (0, 5, 77):
+        got = learnt.log_chances(every, np.repeat(before[:, at:at + 1], 16, axis=1))
+        assert (10 ** got).sum() == pytest.approx(1, rel=1e-5)
+        assert got.tolist() == pytest.approx([plain_chance(learnt, k, before[:, at]) for k in every], rel=1e-4)
+
+
+def test_only_the_most_frequent_words_are_collected(spark):
+    counts = spark.createDataFrame([(5, 100), (3, 50), (8, 1), (9, 1), (1, 7)], "word long, n long")
+    assert language_model.well_known_words(counts, 4)["word"].to_pylist() == [1, 3, 5]
+    assert language_model.well_known_words(counts, 5).num_rows == 5
+    assert language_model.well_known_words(counts.where("n = 1"), 1).num_rows == 0
 
 
 OPERATORS = [
