@@ -4,11 +4,12 @@ Frequent words are classes of their own, others share a class by their ending.
 The vectors of the four classes before a word, each weighted by its distance, add
 up to a guess, whose product with a class's own vector tells how likely it is.  A
 class is chosen in two steps, first its group and then the class, so that
-probabilities are normalised at little cost.  Within a class, words have the
+probabilities are normalised at little cost; the products are made once for all
+pairs of classes, and a text adds up those that it needs.  Within a class, words have the
 probability that corpus counts give them.
 
 Noise-contrastive estimation learns the vectors from all pairs of neighbouring
-classes in the corpus, and the weights of distances from all its texts.
+classes in the corpus, and the weights of distances from the groups in all its texts.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ BEFORE = 4
 #: Made-up classes for each real one, in learning.
 NOISE = 25.0
 #: Tokens that a task learns from or scores at once.
-TOKENS = 4096
+TOKENS = 2048
 
 
 class EndingHashes(WordHashes):
@@ -135,40 +136,44 @@ class Model:
     fakes: np.ndarray
     weights: np.ndarray
 
-    def guess(self, before: np.ndarray) -> np.ndarray:
-        return sum(self.context[kind] * weight for kind, weight in zip(before, self.weights, strict=True))
-
-    def choices(self, kind: np.ndarray) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
-        """The two steps to each class: which tokens, between which rows, and the one taken."""
-        side = math.isqrt(len(self.place))
-        group, member = np.divmod(self.place[kind], side)
-        yield slice(None), slice(side * side, None), group
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(side + 1))
-        for i in np.flatnonzero(np.diff(edges)).tolist():
-            rows = order[edges[i]:edges[i + 1]]
-            yield rows, slice(i * side, (i + 1) * side), member[rows]
+    def slope(self, kind: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """How the weights should change to tell the groups of ``kind`` from noise."""
+        n, side = len(self.place), math.isqrt(len(self.place))
+        target, fakes = self.target[n:], self.fakes[n:]
+        vectors = [self.context.take(x, axis=0) for x in before]
+        guess = sum(x * weight for x, weight in zip(vectors, self.weights, strict=True))
+        real = chance(guess @ target.T + self.bias[n:], fakes)
+        change = -fakes * real
+        at = np.arange(len(kind)), self.place[kind] // side
+        change[at] += 1 - real[at]
+        wanted = change @ target
+        return np.stack([np.einsum("ij,ij->j", x, wanted) for x in vectors]) / len(kind)
+
+
+class Scorer:
+    """A model's scores of all classes after each class at each distance, multiplied once for all texts."""
+
+    def __init__(self, model: Model):
+        n, side = len(model.place), math.isqrt(len(model.place))
+        self.place, self.side = model.place, side
+        scores = [(model.context * weight) @ model.target.T for weight in model.weights]
+        self.groups = [np.ascontiguousarray(x[:, n:]) for x in scores]
+        self.members = [x[:, :n].reshape(n * side, side) for x in scores]
+        self.group_bias, self.member_bias = model.bias[n:], model.bias[:n].reshape(side, side)
 
     def log_chances(self, kind: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Log10 probability of each class after those before it."""
-        guess, out = self.guess(before), np.zeros(len(kind))
-        for rows, options, taken in self.choices(kind):
-            scores = guess[rows] @ self.target[options].T + self.bias[options]
-            scores -= scores.max(axis=1, keepdims=True)
-            out[rows] += scores[np.arange(len(taken)), taken] - np.log(np.exp(scores).sum(axis=1))
-        return out / np.log(10)
+        """Log10 probability of each class after those before it: that of its group, then within the group."""
+        group, member = np.divmod(self.place[kind], self.side)
+        by_group = self.group_bias + sum(x.take(last, axis=0) for x, last in zip(self.groups, before, strict=True))
+        by_member = self.member_bias[group] + sum(
+            x.take(last.astype(np.int64) * self.side + group, axis=0) for x, last in zip(self.members, before, strict=True))
+        return (log_share(by_group, group) + log_share(by_member, member)) / np.log(10)
 
-    def slope(self, kind: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """How the weights should change to tell ``kind`` from noise."""
-        guess = self.guess(before)
-        wanted = np.zeros_like(guess)
-        for rows, options, taken in self.choices(kind):
-            real = chance(guess[rows] @ self.target[options].T + self.bias[options], self.fakes[options])
-            change = -self.fakes[options] * real
-            at = np.arange(len(taken)), taken
-            change[at] += 1 - real[at]
-            wanted[rows] += change @ self.target[options]
-        return np.stack([np.einsum("ij,ij->j", self.context[x], wanted) for x in before]) / len(kind)
+
+def log_share(scores: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Log probability of the option taken in each row of ``scores``."""
+    scores = scores - scores.max(axis=1, keepdims=True)
+    return scores[np.arange(len(taken)), taken] - np.log(np.exp(scores).sum(axis=1, dtype=np.float64))
 
 
 def train(pairs: np.ndarray, size: int = 48, steps: int = 160, rate: float = 0.05, seed: int = 1) -> Model:
@@ -215,8 +220,8 @@ def learn_weights(model: Model, texts: Iterable[pa.ListArray], rate: float = 0.0
     for column in texts:
         kind, before = with_context(column, BEFORE)
         total += len(kind)
-        for i in range(0, len(kind), TOKENS // 4):
-            slope = own.slope(kind[i:i + TOKENS // 4], before[:, i:i + TOKENS // 4])
+        for i in range(0, len(kind), TOKENS):
+            slope = own.slope(kind[i:i + TOKENS], before[:, i:i + TOKENS])
             squares += slope * slope
             own.weights += rate * slope / np.sqrt(squares)
     return own.weights, total
@@ -278,9 +283,10 @@ def model_scores(parts: DataFrame, model: Model) -> DataFrame:
     shared = parts.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
         for batch in batches:
             kind, before = with_context(batch["classes"], BEFORE)
-            each = [shared.value.log_chances(kind[i:i + TOKENS], before[:, i:i + TOKENS]) for i in range(0, len(kind), TOKENS)]
+            each = [scorer.log_chances(kind[i:i + TOKENS], before[:, i:i + TOKENS]) for i in range(0, len(kind), TOKENS)]
             if each:  # a text has one token at least
                 sizes = batch["n_tokens"].to_numpy()
                 scores = np.add.reduceat(np.concatenate(each), np.cumsum(sizes) - sizes)

@@ -260,11 +260,12 @@ def test_model_is_normalised_and_learns_from_several_words():
     model = language_model.train(pairs, size=8)
     weights, tokens = language_model.learn_weights(model, [column] * 5)
     learnt = language_model.Model(**{**vars(model), "weights": weights})
+    scorer = language_model.Scorer(learnt)
     assert tokens == 5 * len(kind)
-    assert learnt.log_chances(kind, before).mean() > model.log_chances(kind, before).mean()
+    assert scorer.log_chances(kind, before).mean() > language_model.Scorer(model).log_chances(kind, before).mean()
     every = np.arange(16)
     for at in (0, 5, 77):
-        got = learnt.log_chances(every, np.repeat(before[:, at:at + 1], 16, axis=1))
+        got = scorer.log_chances(every, np.repeat(before[:, at:at + 1], 16, axis=1))
         assert (10 ** got).sum() == pytest.approx(1, rel=1e-5)
         assert got.tolist() == pytest.approx([plain_chance(learnt, k, before[:, at]) for k in every], rel=1e-4)
 
