@@ -1,19 +1,19 @@
-"""Streaming type-2 history: versions are updated as each file's cleaned
-lines arrive, instead of once a day from a full Silver snapshot."""
+"""Streaming type-2 history: each file's cleaned lines are kept as they arrive
+and update the versions of their ids, instead of a full Silver snapshot a day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import retail
 from ..functions import cleaning as C
 from ..operators.dedupe import ascending_nulls_last, keep_first
 from ..operators.headers import accepted_files
-from ..operators.scd2 import scd2_apply
+from ..operators.scd2 import scd2_changed
 from ..plans.silver import passes_filters, typed_columns
+from ..sources import tables
 from .landing import line_stream, run_to_end
-from .versions import VersionedTable
 
 
 def cleaned_snapshot(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -37,39 +37,76 @@ def cleaned_snapshot(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def not_outdated(snapshot: DataFrame, history: DataFrame, run_day) -> DataFrame:
-    """Rows of ``snapshot`` whose id has no version that starts or ends after
-    ``run_day``; an older delivery must not close what came later."""
-    later = history.where((F.col("start_date") > F.lit(run_day)) | (F.col("end_date") > F.lit(run_day))).select("transaction_id").distinct()
-    return snapshot.join(later, "transaction_id", "left_anti")
+def _updated(versions: Column, opened: Column) -> Column:
+    """An id's ``versions`` after a delivery whose row would open ``opened``."""
+    day = opened["start_date"]
+    later = F.exists(versions, lambda v: F.coalesce(v["start_date"] > day, F.lit(False)) | F.coalesce(v["end_date"] > day, F.lit(False)))
+    active = lambda v: F.coalesce(v["is_active"], F.lit(False))
+    changed = lambda v: scd2_changed([v[c] for c in retail.TRACKED_COLUMNS], [opened[c] for c in retail.TRACKED_COLUMNS])
+    closed = F.transform(
+        versions, lambda v: F.when(active(v) & changed(v), v.withField("end_date", day).withField("is_active", F.lit(False))).otherwise(v)
+    )
+    return (
+        F.when(later, versions)
+        .when(F.exists(versions, lambda v: active(v) & ~changed(v)), closed)
+        .otherwise(F.concat(closed, F.array(opened)))
+    )
+
+
+def update_in_turn(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """``history`` after the cleaned rows of ``changes``, batch after batch.
+
+    ``changes`` has the columns of Silver and ``batch``, which gives the order; a
+    batch holds a non-NULL id once.  Each row updates its id's versions as the
+    daily run does, with its own processing date as run date.  A row is left out
+    if its id has a version that starts or ends later, since an older delivery
+    must not close what came after it.  Rows without an id open a version each.
+
+    Only ids that have changes are grouped; all others pass through.
+    """
+    types, known = dict(history.dtypes), F.col(retail.KEY).isNotNull()
+    made = {"start_date": F.col("processing_date"), "end_date": F.lit(None), "is_active": F.lit(True)}
+    value = lambda c: made.get(c, F.col(c) if c in changes.columns else F.lit(None))
+    opened = changes.select("batch", *[value(c).cast(types[c]).alias(c) for c in history.columns])
+
+    version = F.struct(*history.columns)
+    ids = changes.where(known).select(retail.KEY).distinct()
+    old = history.join(ids, retail.KEY, "left_semi").groupBy(retail.KEY).agg(F.collect_list(version).alias("old"))
+    new = opened.where(known).groupBy(retail.KEY).agg(F.sort_array(F.collect_list(F.struct("batch", version.alias("version")))).alias("new"))
+    none = F.array().cast(old.schema["old"].dataType)
+    updated = new.join(old, retail.KEY, "left").select(
+        F.explode(F.aggregate("new", F.coalesce("old", none), lambda versions, row: _updated(versions, row["version"]))).alias("version")
+    )
+    return (
+        history.join(ids, retail.KEY, "left_anti").select(history.columns)
+        .unionByName(updated.select("version.*"))
+        .unionByName(opened.where(~known).drop("batch"))
+    )
 
 
 def stream_history(
     spark: SparkSession, lines_dir: str, files: DataFrame, initial_history: str, history_root: str, checkpoint_dir: str
 ) -> DataFrame:
-    """Apply each landed incremental file to the history as it arrives.
+    """Apply each landed incremental file to the history, starting from ``initial_history``.
 
-    Each micro-batch closes changed active versions and opens new ones with
-    the file's delivery day as run date; ids that the history already knows
-    a later state of are left alone.  One history version is committed per
-    batch id (a replay rewrites the same version)."""
+    Each micro-batch writes only its file's cleaned rows, to a folder named by its
+    batch id, which a replay overwrites: a stop and restart from the checkpoint
+    applies every file exactly once.  At the end all changes are folded into the
+    stored history, which is returned (see :func:`update_in_turn`).
+    """
     manifest = (
         accepted_files(files)
         .where(F.col("batch_kind") == "incremental")
         .select("file_id", "file_name", "delivered_at")
     )
-    history = VersionedTable(spark, history_root)
+    changes, current = f"{history_root}/changes", f"{history_root}/current"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        snap = cleaned_snapshot(batch, manifest).cache()
-        try:
-            if snap.isEmpty():
-                return
-            run_day = snap.agg(F.max("processing_date")).first()[0]
-            prev = history.read_latest(before=batch_id, default=initial_history)
-            history.write(scd2_apply(prev, not_outdated(snap, prev, run_day), run_day, check_unique=False), batch_id)
-        finally:
-            snap.unpersist()
+        cleaned_snapshot(batch, manifest).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
     run_to_end(line_stream(spark, lines_dir).writeStream.foreachBatch(commit), checkpoint_dir)
-    return history.read_latest(default=initial_history)
+    history = tables.read_table(spark, initial_history)
+    if tables.path_exists(spark, changes):
+        history = update_in_turn(history, spark.read.parquet(changes))
+    tables.replace_table(history, current)
+    return tables.read_table(spark, current)
