@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import cleaning as C
 from ..operators.headers import header_checks
 from ..sources import tables
-from .landing import LINE_SCHEMA, manifest_stream, run_to_end
+from .landing import FILES_PER_BATCH, LINE_SCHEMA, manifest_stream, run_to_end
 
 
 def file_report(arrived: DataFrame, lines: DataFrame) -> DataFrame:
@@ -37,9 +37,10 @@ def file_report(arrived: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def stream_file_monitor(
-    spark: SparkSession, manifest_dir: str, lines_dir: str, manifest_schema, out_root: str, checkpoint_dir: str
+    spark: SparkSession, manifest_dir: str, lines_dir: str, manifest_schema, out_root: str, checkpoint_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Report each delivery as its manifest record arrives.
+    """Report each delivery as its manifest record arrives, together with others that wait.
 
     Only the ``file_id`` folders of the batch's files are listed and read, so
     a batch costs the same however many files have landed.  Each batch writes its report
@@ -61,7 +62,7 @@ def stream_file_monitor(
         alerts.write.mode("overwrite").parquet(f"{out_root}/alerts/batch={batch_id}")
         report.unpersist()
 
-    run_to_end(manifest_stream(spark, manifest_dir, manifest_schema).writeStream.foreachBatch(commit), checkpoint_dir)
+    run_to_end(manifest_stream(spark, manifest_dir, manifest_schema, files_per_batch).writeStream.foreachBatch(commit), checkpoint_dir)
     return tables.read_table(spark, f"{out_root}/report").drop("batch")
 
 
