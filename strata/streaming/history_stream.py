@@ -13,16 +13,20 @@ from ..operators.headers import accepted_files
 from ..operators.scd2 import scd2_changed
 from ..plans.silver import passes_filters, typed_columns
 from ..sources import tables
-from .landing import line_stream, run_to_end
+from .landing import FILES_PER_BATCH, line_stream, run_to_end
 
 
 def cleaned_snapshot(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """A file's lines as Silver rows: one line per id by the within-file
-    survivor rule, then typed, filled, filtered and enriched, with the
+    """The lines of each file as Silver rows: one line per file and id by the
+    within-file survivor rule, then typed, filled, filtered and enriched, with the
     file's delivery as load time and its UTC delivery day as run date."""
+    return _cleaned(lines, manifest).drop("file_id")
+
+
+def _cleaned(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     j = lines.join(manifest, "file_id")
-    later_first = [F.col("delivered_at").desc(), F.col("file_id").desc()]
-    j = keep_first(j, ["transaction_id"], later_first + ascending_nulls_last(retail.BUSINESS_FIELDS))
+    later_first = [F.col("delivered_at").desc()]
+    j = keep_first(j, ["file_id", "transaction_id"], later_first + ascending_nulls_last(retail.BUSINESS_FIELDS))
     run_day = C.utc_date("delivered_at")
     typed = j.withColumns(typed_columns(j)).fillna(0, subset=list(retail.FILL_ZERO_COLUMNS)).where(passes_filters())
     return typed.select(
@@ -34,6 +38,7 @@ def cleaned_snapshot(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         C.purchase_type("total_amount").alias("purchase_type"),
         run_day.alias("processing_date"),
         F.datediff(run_day, F.col("date")).alias("days_since_purchase"),
+        "file_id",
     )
 
 
@@ -56,7 +61,7 @@ def _updated(versions: Column, opened: Column) -> Column:
 def update_in_turn(history: DataFrame, changes: DataFrame) -> DataFrame:
     """``history`` after the cleaned rows of ``changes``, batch after batch.
 
-    ``changes`` has the columns of Silver and ``batch``, which gives the order; a
+    ``changes`` has the columns of Silver and ``batch``, whose values sort in the order of the updates; a
     batch holds a non-NULL id once.  Each row updates its id's versions as the
     daily run does, with its own processing date as run date.  A row is left out
     if its id has a version that starts or ends later, since an older delivery
@@ -85,14 +90,16 @@ def update_in_turn(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def stream_history(
-    spark: SparkSession, lines_dir: str, files: DataFrame, initial_history: str, history_root: str, checkpoint_dir: str
+    spark: SparkSession, lines_dir: str, files: DataFrame, initial_history: str, history_root: str, checkpoint_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Apply each landed incremental file to the history, starting from ``initial_history``.
 
-    Each micro-batch writes only its file's cleaned rows, to a folder named by its
+    Each micro-batch writes only its files' cleaned rows, to a folder named by its
     batch id, which a replay overwrites: a stop and restart from the checkpoint
     applies every file exactly once.  At the end all changes are folded into the
-    stored history, which is returned (see :func:`update_in_turn`).
+    stored history file by file, those of one batch in the order of delivery; the
+    history is returned (see :func:`update_in_turn`).
     """
     manifest = (
         accepted_files(files)
@@ -102,11 +109,12 @@ def stream_history(
     changes, current = f"{history_root}/changes", f"{history_root}/current"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        cleaned_snapshot(batch, manifest).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+        _cleaned(batch, manifest).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
-    run_to_end(line_stream(spark, lines_dir).writeStream.foreachBatch(commit), checkpoint_dir)
+    run_to_end(line_stream(spark, lines_dir, files_per_batch).writeStream.foreachBatch(commit), checkpoint_dir)
     history = tables.read_table(spark, initial_history)
     if tables.path_exists(spark, changes):
-        history = update_in_turn(history, spark.read.parquet(changes))
+        turn = F.struct("batch", "ingestion_timestamp", "file_id")
+        history = update_in_turn(history, spark.read.parquet(changes).withColumn("batch", turn).drop("file_id"))
     tables.replace_table(history, current)
     return tables.read_table(spark, current)
