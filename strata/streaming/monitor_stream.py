@@ -51,9 +51,11 @@ def stream_file_monitor(
         ids = [r[0] for r in batch.select("file_id").collect()]
         if not ids:
             return
-        landed = [x for x in (f"{lines_dir}/file_id={i}" for i in ids) if tables.path_exists(spark, x)]
-        if landed:
-            lines = spark.read.schema(LINE_SCHEMA).option("basePath", lines_dir).parquet(*landed)
+        # One pattern for all folders: the file system is asked once, and a delivery without lines has none.
+        landed = f"{lines_dir}/{{{','.join(f'file_id={i}/*.parquet' for i in ids)}}}"
+        fs, found = tables.hadoop_path(spark, landed)
+        if fs.globStatus(found):
+            lines = spark.read.schema(LINE_SCHEMA).option("basePath", lines_dir).parquet(landed)
         else:
             lines = spark.createDataFrame([], LINE_SCHEMA)
         report = file_report(batch, lines).cache()
