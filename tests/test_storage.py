@@ -110,3 +110,14 @@ def test_old_versions_go_but_the_last(spark, root):
         tables.replace_table(spark.createDataFrame([(i,)], "id long"), path)
     assert len(tables.versions(spark, path)) == 2
     assert [tuple(r) for r in spark.read.parquet(tables.table_path(spark, path)).collect()] == [(4,)]
+
+
+def test_rows_of_a_large_table_are_spread(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id % 10 as file_id", "nullif(id, 5) as transaction_id").coalesce(1)
+    rows.write.parquet(f"{tmp_path}/lines.parquet")
+    key = ["file_id", "transaction_id"]
+    spread = tables.spread_table(spark, str(tmp_path), "lines", key, task_rows=100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 200
+    assert sorted(map(tuple, spread.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+    assert tables.spread_table(spark, str(tmp_path), "lines", key).rdd.getNumPartitions() == 1
