@@ -42,7 +42,7 @@ def bronze_ranged_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the incremental merge, stored in id ranges."""
     path = f"{tables.work_dir(spark, 'bronze_ranged_merge')}/bronze"
     write_parts(tables.input_table(spark, data_dir, "bronze_txn"), path, id_range())
-    batch = bronze.incremental_batch(tables.input_table(spark, data_dir, "txn_feed"), tables.input_table(spark, data_dir, "feed_files"))
+    batch = bronze.incremental_batch(bronze.feed_lines(spark, data_dir), tables.input_table(spark, data_dir, "feed_files"))
     merge_ranges(batch, path)
     return read_parts(spark, path)
 

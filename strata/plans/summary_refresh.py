@@ -51,7 +51,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after new files were merged, beside the figures from before."""
     root = tables.work_dir(spark, "daily_summary_refresh")
     stored, path = f"{data_dir.rstrip('/')}/bronze_txn.parquet", f"{root}/summary"
-    feed, files = (tables.input_table(spark, data_dir, x) for x in ("txn_feed", "feed_files"))
+    feed, files = bronze.feed_lines(spark, data_dir), tables.input_table(spark, data_dir, "feed_files")
     write_parts(summary(tables.read_table(spark, stored)), path, month())
     before = read_parts(spark, path)
     batch = tables.stored(bronze.incremental_batch(feed, files), "merge-batch")
