@@ -12,7 +12,7 @@ from ..operators.headers import header_checks
 from ..operators.joins import BROADCAST_KEYS_MAX_ROWS, checked_broadcast
 from ..operators.merge import upsert
 from ..sources import tables
-from .bronze import MERGE_AT, replay_reduce, stamp
+from .bronze import MERGE_AT, feed_lines, replay_reduce, stamp
 
 LOG_COLUMNS = ("file_id", "run_id", "event", "logged_at", "message")
 #: Note in the Bronze table of the files that this loader has put into it.
@@ -139,7 +139,7 @@ def restart_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.append_table(tables.input_table(spark, data_dir, "load_log").select(*LOG_COLUMNS), log_path)
     return apply_pending(
         spark,
-        tables.input_table(spark, data_dir, "txn_feed"),
+        feed_lines(spark, data_dir),
         tables.input_table(spark, data_dir, "feed_files"),
         f"{data_dir.rstrip('/')}/bronze_txn.parquet",
         log_path,
