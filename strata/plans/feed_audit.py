@@ -12,6 +12,7 @@ from ..operators.dedupe import ascending_nulls_last, count_copies, keep_first
 from ..operators.headers import header_checks
 from ..operators.joins import checked_broadcast
 from ..sources import tables
+from .bronze import feed_lines
 
 # Fields that tell two lines of one id apart: the business fields and store_code.
 LINE_FIELDS = retail.BUSINESS_FIELDS + ("store_code",)
@@ -258,7 +259,7 @@ def feed_dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_exact_row_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exact_row_dedupe(_feed(spark, data_dir))
+    return exact_row_dedupe(feed_lines(spark, data_dir))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
