@@ -29,7 +29,7 @@ from ..functions import cleaning as C
 from ..operators.dedupe import ascending_nulls_last, keep_first
 from ..operators.headers import accepted_files
 from ..sources import tables
-from .bronze import INITIAL_LOAD_AT, batch_lines
+from .bronze import INITIAL_LOAD_AT, batch_lines, feed_lines
 from .silver import passes_filters, typed_columns
 
 
@@ -113,6 +113,6 @@ def history_replay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all daily runs into a new history table and return it."""
     out = f"{tables.work_dir(spark, 'history_replay_daily')}/history"
     tables.replace_table(
-        replay_history(tables.input_table(spark, data_dir, "txn_feed"), tables.input_table(spark, data_dir, "feed_files")), out
+        replay_history(feed_lines(spark, data_dir), tables.input_table(spark, data_dir, "feed_files")), out
     )
     return tables.read_table(spark, out)
