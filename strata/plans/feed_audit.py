@@ -255,7 +255,7 @@ def feed_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_per_file(_feed(spark, data_dir))
+    return dedupe_per_file(feed_lines(spark, data_dir))
 
 
 def feed_exact_row_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
