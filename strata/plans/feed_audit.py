@@ -268,7 +268,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ``outcome=loadable`` the lines that go on to load; returns the
     quarantine."""
     root = tables.work_dir(spark, "feed_quarantine")
-    marked = quarantine(_feed(spark, data_dir), _files(spark, data_dir)).withColumn(
+    marked = quarantine(feed_lines(spark, data_dir), _files(spark, data_dir)).withColumn(
         "outcome", F.when(F.size("reasons") > 0, "quarantined").otherwise("loadable")
     )
     marked.write.partitionBy("outcome").parquet(f"{root}/feed_lines")
