@@ -251,7 +251,7 @@ def feed_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicate_ids(_feed(spark, data_dir))
+    return duplicate_ids(feed_lines(spark, data_dir))
 
 
 def feed_dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def future_dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return redeliveries(_files(spark, data_dir), _feed(spark, data_dir))
+    return redeliveries(_files(spark, data_dir), feed_lines(spark, data_dir))
 
 
 def text_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
