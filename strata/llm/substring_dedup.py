@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..sources.tables import input_table, release_shuffles, stored, work_dir
+from ..sources.tables import discard, input_table, release_shuffles, stored, work_dir
 from .fm_index import WordIndex
 from .words import ODD, covered, hash_words, left_join_by_id, mix, row_id, text_bytes, text_slices, whole_windows, windows
 
@@ -40,9 +40,9 @@ SEED_WORDS = 5
 #: Windows in a segment at most; their results fit the bits of a long.
 SEGMENT_WINDOWS = 63
 #: Segments that one shard indexes, about.
-SHARD_SEGMENTS = 40_000
+SHARD_SEGMENTS = 20_000
 #: Share of these, as a divisor, that different segments of one seed may be.
-SEED_SHARE = 8
+SEED_SHARE = 4
 #: Share of the documents in which common seeds are counted, and how many are remembered at most.  Both change the work, not the result.
 COUNTED_SHARE, COMMON_SEEDS = 1 / 16, 200_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -197,6 +197,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     crowded = stored(crowded_seeds(every, places, most), "segments")
     every.join(places.join(crowded, "seed", "left_anti"), "seed", "left_semi").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
+    discard(spark, f"{folder}/all")  # frees their space, and that of their shuffles, before texts are shuffled
+    release_shuffles(spark)
     distinct = candidates.groupBy("seed", "digest").agg(F.min(F.struct("row_id", "start", "windows")).alias("one"), F.count(F.lit(1)).alias("copies"))
     shards = max(1, -(-candidates.count() // SHARD_SEGMENTS))
     chosen = distinct.groupBy("one.row_id").agg(F.collect_list(F.struct("one.start", "one.windows", "seed", "digest", "copies")).alias("_chosen"))
