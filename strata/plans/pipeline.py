@@ -64,6 +64,6 @@ def daily_end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.replace_table(tables.input_table(spark, data_dir, "bronze_txn"), f"{root}/bronze")
     tables.replace_table(tables.input_table(spark, data_dir, "txn_history"), f"{root}/history")
     result = run_daily(
-        spark, tables.input_table(spark, data_dir, "txn_feed"), tables.input_table(spark, data_dir, "feed_files"), root
+        spark, bronze.feed_lines(spark, data_dir), tables.input_table(spark, data_dir, "feed_files"), root
     )
     return run_summary(result)
