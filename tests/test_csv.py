@@ -62,3 +62,23 @@ def test_csv_lines_load_into_bronze(spark):
     lines = read_delivered_files(spark, spark.createDataFrame([(1, a, HEADER)], "file_id long, path string, header_text string"))
     out = bronze.initial_load(spark, lines, files, os.path.join(folder, "bronze"))
     assert [(r["transaction_id"], r["quantity"], r["source_file"]) for r in out.collect()] == [(1, "2", "a.csv")]
+
+
+def test_files_of_all_headers_are_read_in_one_scan(spark):
+    """Made-up deliveries, each with a header of its own; one has a short line, one a long one."""
+    folder = tempfile.mkdtemp(prefix="strata-csv-")
+    names = HEADER.split(",")
+    deliveries, expected = [], []
+    for i in range(9):
+        header = ",".join(names[i:] + names[:i] + [f"Extra {x}" for x in range(i % 3)])
+        value = {n: f"{i}{at}" for at, n in enumerate(names)}
+        lines = [",".join(value.get(n, "x") for n in header.split(","))]
+        if i == 0:
+            lines += ["5,6", lines[0] + ",more"]
+            expected += [(5, 0, "6", *[None] * 8), (int(value[names[0]]), 0, *[value[n] for n in names[1:]], None)]
+        path = _write(folder, f"{i}.csv", "\n".join([header, *lines]) + "\n")
+        deliveries.append((i, [path, f"file:{path}", f"file://{path}", path.replace("/tmp", "/tmp/.", 1)][i % 4], header))
+        expected.append((int(value[names[0]]), i, *[value[n] for n in names[1:]], None))
+    out = read_delivered_files(spark, spark.createDataFrame(deliveries, "file_id long, path string, header_text string"))
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(expected, key=repr)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
