@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.dedupe import ascending_nulls_last, count_copies, keep_first
-from strata.operators.headers import header_checks, normalize_columns, normalize_name, select_required
+from strata.operators.headers import accepted_files, header_checks, normalize_columns, normalize_name, select_required
 from strata.operators.keys import dense_keys, member_keys
 from strata.operators.merge import upsert
 from strata.operators.scd2 import scd2_apply
@@ -237,3 +237,11 @@ def test_redelivery_compares_line_multisets(spark):
     )
     got = {r["file_name"]: (r["deliveries"], r["first_file_id"], r["last_file_id"], r["identical"]) for r in redeliveries(files, feed).collect()}
     assert got == {"a.csv": (2, 1, 2, True), "b.csv": (2, 3, 4, False), "c.csv": (2, 5, 6, True), "d.csv": (2, 7, 8, False)}
+
+
+def test_header_checks_do_not_normalise_names_for_each_required_column(spark):
+    header = "Transaction ID,Date,Gender,Age,Age Group,Product Category,Quantity,Price per Unit,Total Amount"
+    files = spark.createDataFrame([(1, header), (2, header + ", date "), (3, header.replace("Age,", ""))], "file_id long, header_text string")
+    accepted = accepted_files(files)
+    assert [r["file_id"] for r in accepted.collect()] == [1]
+    assert "array_contains(transform(" not in accepted._jdf.queryExecution().optimizedPlan().toString()
