@@ -14,6 +14,8 @@ from ..operators.ingest import cast_integers, days_since, fill_nulls, filter_val
 from ..sources import tables
 
 RUN_DATE = dt.date(2024, 7, 1)
+#: Rows that a task should type, about; typing a row takes far longer than reading it.
+TYPED_ROWS = 100_000
 
 
 def typed_columns(df: DataFrame) -> dict:
@@ -109,8 +111,12 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, bronze_path: str, silver_path: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    """Read Bronze, rebuild Silver and replace the stored table, rows and schema."""
-    silver = clean_bronze(tables.read_table(spark, bronze_path), as_of)
+    """Read Bronze, rebuild Silver and replace the stored table, rows and schema.
+
+    Next to many small files, Spark reads several large ones in one task, so the
+    rows are dealt out evenly before they are typed."""
+    bronze = tables.spread(tables.read_table(spark, bronze_path), retail.BRONZE_COLUMNS, TYPED_ROWS)
+    silver = clean_bronze(bronze, as_of)
     tables.replace_table(silver, silver_path)
     return tables.read_table(spark, silver_path)
 

@@ -1,6 +1,9 @@
 """Physical plans: no Python UDFs, no cartesian products, pushed filters."""
 
-from strata.plans import feed_audit, gold, history, sales_reports
+from pyspark.sql import functions as F
+
+from strata import retail
+from strata.plans import feed_audit, gold, history, sales_reports, silver
 
 from .conftest import data_dir
 
@@ -58,3 +61,15 @@ def test_small_upsert_does_not_shuffle_the_target(spark):
     plan = out._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     source.unpersist()
+
+
+def test_silver_types_a_large_bronze_in_many_tasks(spark, tmp_path, monkeypatch):
+    """Made-up sales in one file, as if it were a large one."""
+    fields = {"transaction_id": F.col("id"), "date": F.lit("05-03-2023"), "ingestion_timestamp": F.lit("2024-01-01").cast("timestamp")}
+    rows = spark.range(200).select(*[fields.get(c, F.lit("1")).alias(c) for c in retail.BRONZE_COLUMNS])
+    rows.coalesce(1).write.parquet(f"{tmp_path}/bronze")
+    tasks, clean = [], silver.clean_bronze
+    monkeypatch.setattr(silver, "TYPED_ROWS", 20, raising=False)
+    monkeypatch.setattr(silver, "clean_bronze", lambda bronze, as_of: tasks.append(bronze.rdd.getNumPartitions()) or clean(bronze, as_of))
+    assert silver.build_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver").count() == 200
+    assert tasks == [10]
