@@ -40,6 +40,8 @@ SMOOTH = 0.1
 BEFORE = 4
 #: Made-up classes for each real one, in learning.
 NOISE = 25.0
+#: Bytes of text in which a task counts words at once; equal words are then one row.
+COUNTED_BYTES = 8 << 20
 #: Tokens that a task learns from or scores at once.
 TOKENS = 2048
 
@@ -63,7 +65,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     """``word`` and its count ``n`` over all ``documents``."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=COUNTED_BYTES):
             words, counts = np.unique(tokens_of(text_bytes(batch))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
 
@@ -257,7 +259,7 @@ def text_parts(documents: DataFrame, words: np.ndarray, counts: np.ndarray, freq
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts, frequent, mass = tables.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=COUNTED_BYTES):
             tokens, starts = tokens_of(text_bytes(batch))
             distinct, where = np.unique(tokens, return_inverse=True)
             at = np.searchsorted(words, distinct)

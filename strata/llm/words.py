@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-#: Bytes of text that a task handles at once.
-TEXT_BYTES = 8 << 20
+#: Bytes of text that a task handles at once.  Split into words, they take about ten times the memory.
+TEXT_BYTES = 2 << 20
 ODD = 0x9E3779B97F4A7C15
 
 

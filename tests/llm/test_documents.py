@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ import pytest
 
 from strata.llm import exact_dedup, language_model, line_dedup, packing, pieces, quality, similar_documents, substring_dedup
 from strata.llm.fm_index import WordIndex
+from strata.llm.words import text_bytes, text_slices
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 WORD_TOKENS, PIECE_MODEL = (os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("word_bpe_49k.json", "piece_bpe_32k.model"))
@@ -207,6 +209,28 @@ def test_packed_pieces_hold_all_tokens(documents):
     assert rows["sequence_id"].nunique() <= 1.05 * rows["length"].sum() / length + 1
 
 
+def test_a_task_holds_the_words_of_few_texts_at_once():
+    batch = pa.record_batch({"text": ["some words of text " * 5000] * 80})
+    tracemalloc.start()
+    try:
+        n_words = sum(int(quality.repeated_words(text_bytes(x))[0].sum()) for x in text_slices([batch]))
+        assert n_words == 80 * 20_000 and tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_remembers_the_ids_of_few_words():
+    """Words made up for the test, all different."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    encode, most = packing.TextIds(WORD_TOKENS), 0
+    for start in range(0, 500_000, 50_000):
+        words = [str(i).translate(letters) for i in range(start, start + 50_000)]
+        ids = encode([" ".join(words).encode()])[0]
+        most = max(most, len(encode.known))
+    assert most <= 360_000
+    assert np.frombuffer(ids, "<u4").tolist() == encode.tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_bin():
     bins, offsets = packing.best_fit(np.array([6, 7, 3, 4, 10]), 10)
     assert bins.tolist() == [2, 1, 1, 2, 0] and offsets.tolist() == [0, 0, 7, 6, 0]
