@@ -21,7 +21,7 @@ END_ID = 0
 #: Pieces that one task packs at once; more pieces make more tasks.
 PIECES_AT_ONCE = 50_000
 #: Parts of texts whose ids a task remembers, and a Python worker from one task to the next.
-REMEMBERED, FREQUENT = 300_000, 150_000
+REMEMBERED, FREQUENT = 300_000, 250_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
